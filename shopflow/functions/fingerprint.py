@@ -309,3 +309,41 @@ def fingerprint64_arrow(arr: pa.Array) -> pa.Array:
                 block = data[starts[rows][:, None] + np.arange(n)[None, :]]
             out[rows] = _hash_block(block)
     return pa.array(out.view(np.int64), type=pa.int64(), mask=arr.is_null().to_numpy(zero_copy_only=False))
+
+
+# --------------------------------------------------------------------------
+# Spark column functions.
+# --------------------------------------------------------------------------
+
+def _fingerprint_udf():
+    from pyspark.sql.functions import arrow_udf
+
+    @arrow_udf("bigint")
+    def fingerprint64_udf(values: pa.Array) -> pa.Array:
+        return fingerprint64_arrow(values)
+
+    return fingerprint64_udf
+
+
+_UDF = None
+
+
+def fingerprint64(text_col):
+    """Signed FarmHash Fingerprint64 of a string column's UTF-8 bytes (bigint column)."""
+    global _UDF
+    if _UDF is None:
+        _UDF = _fingerprint_udf()
+    return _UDF(text_col)
+
+
+def hash_bucket(key, salt: str, n: int):
+    """|Fingerprint64(decimal text of key + salt)| mod n, as bigint.
+
+    Taking the remainder before the absolute value gives the same number as
+    |F| mod n and cannot overflow on the smallest 64-bit value.
+    """
+    from pyspark.sql import functions as F
+
+    k = F.col(key) if isinstance(key, str) else key
+    text = F.concat(k.cast("string"), F.lit(salt))
+    return F.abs(fingerprint64(text) % F.lit(n)).cast("long")

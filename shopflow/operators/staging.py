@@ -123,18 +123,19 @@ def attempts_successful(typed: DataFrame) -> DataFrame:
     return typed.where(F.col("extraction_status") == F.lit("success"))
 
 
-# Order that decides which successful attempt is the latest one for a ticket.
-LATEST_ATTEMPT_ORDER = (
-    F.col("extracted_at").desc_nulls_last(),
-    F.col("run_id").desc_nulls_last(),
-    F.col("confidence_score").desc_nulls_last(),
-    F.col("issue_type").desc_nulls_last(),
-    F.col("priority").desc_nulls_last(),
-    F.col("refund_risk").desc_nulls_last(),
-    F.col("root_cause").desc_nulls_last(),
-    F.col("sentiment").desc_nulls_last(),
-    F.col("extraction_model").desc_nulls_last(),
-)
+def latest_attempt_order() -> tuple:
+    """Order that decides which successful attempt is the latest one for a ticket."""
+    return (
+        F.col("extracted_at").desc_nulls_last(),
+        F.col("run_id").desc_nulls_last(),
+        F.col("confidence_score").desc_nulls_last(),
+        F.col("issue_type").desc_nulls_last(),
+        F.col("priority").desc_nulls_last(),
+        F.col("refund_risk").desc_nulls_last(),
+        F.col("root_cause").desc_nulls_last(),
+        F.col("sentiment").desc_nulls_last(),
+        F.col("extraction_model").desc_nulls_last(),
+    )
 
 STG_TICKET_EXTRACTION_COLUMNS = (
     "ticket_id", "issue_type", "priority", "refund_risk", "root_cause", "sentiment",
@@ -157,6 +158,6 @@ def stg_ticket_extractions(log: DataFrame, threshold: float = 0.70) -> DataFrame
     sides of the shuffle (a window group limit), so hot tickets stay cheap.
     """
     ok = attempts_successful(attempts_typed(log))
-    w = Window.partitionBy("ticket_id").orderBy(*LATEST_ATTEMPT_ORDER)
+    w = Window.partitionBy("ticket_id").orderBy(*latest_attempt_order())
     latest = ok.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
     return with_review_flag(latest, threshold)
