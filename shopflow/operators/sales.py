@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions.text import flag_count, ratio9
+from shopflow.operators.joins import left_join_nonnull
 
 ENRICHED_COLUMNS = (
     "order_item_id", "order_id", "product_id", "user_id", "product_name", "product_brand",
@@ -61,9 +62,8 @@ def int_order_items_enriched(items: DataFrame, orders: DataFrame, products: Data
         F.col("shipped_at").alias("order_shipped_at"),
         F.col("delivered_at").alias("order_delivered_at"),
     )
-    joined = (it.join(pr, "product_id", "left")
-                .join(us, "user_id", "left")
-                .join(od, "order_id", "left"))
+    joined = left_join_nonnull(it.join(pr, "product_id", "left"), us, "user_id", "order_item_id") \
+        .join(od, "order_id", "left")
     return order_status_flags(item_margins(joined)).select(*ENRICHED_COLUMNS)
 
 
