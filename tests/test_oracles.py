@@ -2,7 +2,7 @@
 
 import pytest
 
-from shopflow.operators import sales_sql, staging_sql
+from shopflow.operators import reports_sql, sales_sql, staging_sql
 from shopflow.plans import runs
 from tests.compare import assert_same, duck
 
@@ -22,6 +22,22 @@ CASES = [
     (runs.run_dim_product, sales_sql.DIM_PRODUCT_SQL),
     (runs.run_fct_orders, sales_sql.FCT_ORDERS_SQL),
     (runs.run_fct_returns, sales_sql.FCT_RETURNS_SQL),
+    (runs.run_revenue_by_month, reports_sql.REVENUE_BY_MONTH_SQL),
+    (runs.run_revenue_by_country_source, reports_sql.REVENUE_BY_COUNTRY_SOURCE_SQL),
+    (runs.run_return_rate_by_category, reports_sql.RETURN_RATE_BY_CATEGORY_SQL),
+    (runs.run_brand_performance, reports_sql.BRAND_PERFORMANCE_SQL),
+    (runs.run_top_products_by_revenue, reports_sql.TOP_PRODUCTS_BY_REVENUE_SQL),
+    (runs.run_customer_order_summary, reports_sql.CUSTOMER_ORDER_SUMMARY_SQL),
+    (runs.run_extraction_run_summary, reports_sql.EXTRACTION_RUN_SUMMARY_SQL),
+    (runs.run_confidence_distribution, reports_sql.CONFIDENCE_DISTRIBUTION_SQL),
+    (runs.run_classification_coverage, reports_sql.CLASSIFICATION_COVERAGE_SQL),
+    (runs.run_item_count_mismatch, reports_sql.ITEM_COUNT_MISMATCH_SQL),
+    (runs.run_orphan_order_items, reports_sql.ORPHAN_ORDER_ITEMS_SQL),
+    (runs.run_status_value_profile, reports_sql.STATUS_VALUE_PROFILE_SQL),
+    (runs.run_require_not_null_orders, reports_sql.REQUIRE_NOT_NULL_ORDERS_SQL),
+    (runs.run_pending_tickets, reports_sql.PENDING_TICKETS_SQL),
+    (runs.run_ticket_before_order, reports_sql.TICKET_BEFORE_ORDER_SQL),
+    (runs.run_multi_user_orders, reports_sql.MULTI_USER_ORDERS_SQL),
 ]
 
 
