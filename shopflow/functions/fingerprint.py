@@ -70,7 +70,7 @@ def _weak32_at(s: bytes, i: int, a: int, b: int):
 
 
 def fingerprint64_bytes(s: bytes) -> int:
-    """Signed 64-bit FarmHash Fingerprint64 of ``s`` (scalar reference)."""
+    """Signed 64-bit FarmHash Fingerprint64 of ``s`` (scalar version)."""
     n = len(s)
     if n <= 16:
         if n >= 8:
