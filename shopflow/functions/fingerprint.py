@@ -331,6 +331,9 @@ _UDF = None
 def fingerprint64(text_col):
     """Signed FarmHash Fingerprint64 of a string column's UTF-8 bytes (bigint column)."""
     global _UDF
+    from shopflow.deploy import ship_to_workers
+
+    ship_to_workers()
     if _UDF is None:
         _UDF = _fingerprint_udf()
     return _UDF(text_col)

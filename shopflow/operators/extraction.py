@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.deploy import ship_to_workers
 from shopflow.functions import rules
 from shopflow.functions.text import trim_ws, utc_date
 from shopflow.sources.schemas import LABEL_FIELDS, LABEL_VOCABULARIES
@@ -177,6 +178,7 @@ def classify_tickets(tickets: DataFrame, backend: ModelBackend,
     once (``stage_replies``) before using it twice, or every action calls the
     model again.
     """
+    ship_to_workers(tickets.sparkSession)
     src = tickets.select("ticket_id", text_col)
     if partitions:
         src = src.repartition(partitions)
