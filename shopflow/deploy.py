@@ -2,13 +2,15 @@
 
 The FarmHash UDF and the model client run in Python workers, which must be able
 to import ``shopflow``. When the package is not installed on the executors, it
-is zipped once per application and added with ``addPyFile``.
+is zipped once per application and added with ``addPyFile``, which serves the
+archive from Spark's driver to every executor, whatever storage the jobs use.
 """
 
 from __future__ import annotations
 
 import os
 import shutil
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -22,14 +24,8 @@ def ship_to_workers(spark: SparkSession | None = None) -> None:
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
-    from shopflow.plans.workspace import new_work_dir
-
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out = new_work_dir(spark, "package")
-    local = out[len("file:"):] if out.startswith("file:") else out
-    if "://" in local:
-        return
-    archive = shutil.make_archive(os.path.join(local, "shopflow"), "zip",
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="shopflow-package-"), "shopflow"), "zip",
                                   root_dir=os.path.dirname(pkg_dir), base_dir="shopflow")
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
