@@ -52,45 +52,25 @@ def format_ticket_id(n) -> Column:
     return F.format_string("TCK-%06d", _col(n).cast("long"))
 
 
+#: What a customer writes about each issue; the last text serves every other issue.
+COMPLAINTS = {
+    "delivery_delay": "Day after day I check the porch, and there is still no {category}. How much more delay for order {order}?",
+    "damaged_package": "Crushed corners, torn tape, wet cardboard: order {order} turned up damaged. I kept photos of the {category}.",
+    "wrong_size": "Neither shoulders nor waist sit right in this {category}. Which size did you pack for order {order}?",
+    "poor_quality": "Two washes, and the {category} comes apart at the seams. Is that the quality of everything in order {order}?",
+    "missing_item": "I counted three times: the {category} on the packing slip of order {order} is missing.",
+    "refund_request": "Please put the money for order {order} back on my card. A refund settles this for me.",
+    "payment_issue": "My bank lists order {order} twice. Why was I charged two times for one {category}?",
+    "tracking_issue": "For a week the tracking page of order {order} has only said that a label exists. Where is my {category}?",
+    "customer_service": "Three chats, three agents, three answers about order {order}. Who in customer service decides?",
+    "other": "The {category} from order {order} smells of perfume, and your form has no box for that.",
+}
+
+
 def ticket_text(issue, order_id, category) -> Column:
-    """A customer complaint for the issue, naming the order and the product category.
-
-    A NULL category reads as 'product'. Each sentence carries a cue word the
-    offline classification rules recognise for that issue.
-    """
-    oid = _col(order_id).cast("string")
-    cat = F.coalesce(_col(category), F.lit("product"))
-    i = _col(issue)
-
-    def say(*parts):
-        return F.concat(*[p if isinstance(p, Column) else F.lit(p) for p in parts])
-
-    return (
-        F.when(i == "delivery_delay", say(
-            "My order ", oid, " arrived late even though I needed it urgently, "
-            "and nobody kept me informed about the delivery."))
-        .when(i == "damaged_package", say(
-            "The parcel for order ", oid, " was damaged when it reached me and the ", cat,
-            " inside may be affected. Could you check it?"))
-        .when(i == "wrong_size", say(
-            "The ", cat, " from my order is the wrong size for me. I would like to exchange it "
-            "for one that works."))
-        .when(i == "poor_quality", say(
-            "The ", cat, " I received is of poor quality and not what I expected from the "
-            "product page."))
-        .when(i == "missing_item", say(
-            "One item is missing from order ", oid, ". The box had fewer things than I paid for."))
-        .when(i == "refund_request", say(
-            "I want a refund for order ", oid, " and I do not want a replacement."))
-        .when(i == "payment_issue", say(
-            "I was charged an amount for order ", oid, " that does not match what I agreed to "
-            "pay at checkout."))
-        .when(i == "tracking_issue", say(
-            "The tracking link for order ", oid, " does not work, so I cannot see where my "
-            "parcel is."))
-        .when(i == "customer_service", say(
-            "I have written about order ", oid, " several times without a useful answer. "
-            "Please escalate this to someone who can help."))
-        .otherwise(say("I have a problem with order ", oid, " that does not match any of the "
-                       "options on your contact page."))
-    )
+    """A complaint about the issue that names the order; a NULL category reads as 'product'."""
+    text = F.lit(COMPLAINTS[DEFAULT_ISSUE])
+    for name, words in COMPLAINTS.items():
+        text = F.when(_col(issue) == name, F.lit(words)).otherwise(text)
+    text = F.replace(text, F.lit("{order}"), _col(order_id).cast("string"))
+    return F.replace(text, F.lit("{category}"), F.coalesce(_col(category), F.lit("product")))
