@@ -7,10 +7,11 @@ is built per row. Validation is native JSON and vocabulary checks.
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 import os
+import time
 import urllib.request
+from concurrent.futures import ThreadPoolExecutor
 from typing import Iterator, Protocol
 
 import pandas as pd
@@ -147,42 +148,41 @@ def classify_tickets_offline(tickets: DataFrame, text_col: str = "ticket_text")
         "_l.sentiment", "_l.confidence_score")
 
 
-def _now_utc() -> pd.Timestamp:
-    return pd.Timestamp(dt.datetime.now(dt.timezone.utc)).tz_convert(None)
-
-
-def _call_partition(backend: ModelBackend, text_col: str):
+def _call_partition(backend: ModelBackend, text_col: str, in_flight: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = backend.client()
-        for pdf in batches:
-            replies, errors, times = [], [], []
-            for text in pdf[text_col]:
-                try:
-                    replies.append(client.reply(text))
-                    errors.append(None)
-                except Exception as exc:  # one failed call never stops the others
-                    replies.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}")
-                times.append(_now_utc())
-            yield pd.DataFrame({"ticket_id": pdf["ticket_id"].values, "reply": replies,
-                                "error": errors, "replied_at": times})
+
+        def call(text: str) -> tuple[str | None, str | None, int]:
+            try:
+                answer = client.reply(text), None
+            except Exception as exc:  # one failed call never stops the others
+                answer = None, f"{type(exc).__name__}: {exc}"
+            return *answer, time.time_ns() // 1000
+
+        with ThreadPoolExecutor(in_flight) as pool:
+            for pdf in batches:
+                rows = list(pool.map(call, pdf[text_col]))
+                yield pd.DataFrame({"ticket_id": pdf["ticket_id"].values, "reply": [r[0] for r in rows],
+                                    "error": [r[1] for r in rows], "replied_us": [r[2] for r in rows]})
     return run
 
 
 def classify_tickets(tickets: DataFrame, backend: ModelBackend,
                      text_col: str = "ticket_description",
-                     partitions: int | None = None) -> DataFrame:
+                     partitions: int | None = None, in_flight: int = 1) -> DataFrame:
     """One model call per ticket; returns ticket_id, reply, error and the reply time.
 
-    Exactly one of reply and error is set. The plan is lazy: write the result
-    once (``stage_replies``) before using it twice, or every action calls the
-    model again.
+    Exactly one of reply and error is set. Calls are slow however small the texts are, so
+    tickets are dealt to ``partitions`` tasks by number (by default twice the cores), each with
+    up to ``in_flight`` calls at a time; more than one needs a client that allows it. The
+    plan is lazy: write the result once (``stage_replies``) before using it twice, or every
+    action calls the model again.
     """
     ship_to_workers(tickets.sparkSession)
-    src = tickets.select("ticket_id", text_col)
-    if partitions:
-        src = src.repartition(partitions)
-    return src.mapInPandas(_call_partition(backend, text_col), REPLY_SCHEMA)
+    partitions = partitions or 2 * tickets.sparkSession.sparkContext.defaultParallelism
+    calls = tickets.select("ticket_id", text_col).repartition(partitions).mapInPandas(
+        _call_partition(backend, text_col, in_flight), "ticket_id string, reply string, error string, replied_us long")
+    return calls.select("ticket_id", "reply", "error", F.timestamp_micros("replied_us").alias("replied_at"))
 
 
 def stage_replies(replies: DataFrame, location: str) -> DataFrame:
@@ -191,6 +191,7 @@ def stage_replies(replies: DataFrame, location: str) -> DataFrame:
     return replies.sparkSession.read.schema(REPLY_SCHEMA).parquet(location)
 
 
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 _FENCE = r"(?s)^```(?:json|JSON)?[ \t]*\r?\n?(.*?)\s*```$"
 
 
@@ -213,7 +214,9 @@ def validate_extractions(replies: DataFrame, with_call_error: bool = False) -> D
     keys = F.col("_keys")
     df = replies.withColumn("_body", reply_body(F.col("reply"))).withColumn(
         "_keys", F.json_object_keys(body))
-    is_object = (body.startswith("{") & body.endswith("}") & keys.isNotNull())
+    listed = F.concat(F.lit("["), body, F.lit("]"))
+    is_object = (body.startswith("{") & keys.isNotNull() & F.try_parse_json(listed).isNotNull()
+                 & (F.json_array_length(listed) == 1))
     value = {k: F.get_json_object(body, f"$.{k}") for k in REPLY_FIELDS}
     missing = F.filter(F.array(*[F.lit(k) for k in REPLY_FIELDS]),
                        lambda k: ~F.array_contains(keys, k))
@@ -221,7 +224,7 @@ def validate_extractions(replies: DataFrame, with_call_error: bool = False) -> D
         F.array(*[F.when(value[k].isNotNull() & ~value[k].isin(*LABEL_VOCABULARIES[k]), F.lit(k))
                   for k in LABEL_FIELDS]),
         lambda k: k.isNotNull())
-    conf = value["confidence_score"].try_cast("double")
+    conf = F.when(value["confidence_score"].rlike(NUMBER), value["confidence_score"]).try_cast("double")
     conf_ok = conf.isNotNull() & ~F.isnan(conf) & conf.between(0.0, 1.0)
     problem = (
         F.when(F.col("error").isNotNull(), F.col("error"))

@@ -26,3 +26,13 @@ def left_join_nonnull(left: DataFrame, right: DataFrame, key: str, spread_by: st
     r = right.withColumn("_null_salt",
                          F.when(F.col(key).isNull(), F.lit(-1)).otherwise(F.lit(0)).cast("long"))
     return l.join(r, [key, "_null_salt"], "left").drop("_null_salt")
+
+
+def left_join_keyed(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Left join on ``key`` alone for a right side that is already partitioned by it.
+
+    Rows with a NULL key never match; they skip the join and come back with NULLs, so
+    they neither pile into one task nor force a shuffle of the right side by another key.
+    """
+    joined = left.where(F.col(key).isNotNull()).join(right, key, "left")
+    return joined.unionByName(left.where(F.col(key).isNull()), allowMissingColumns=True)

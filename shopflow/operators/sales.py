@@ -113,7 +113,7 @@ def int_product_performance(enriched: DataFrame, products: DataFrame) -> DataFra
     return measures.join(product_attributes(products), "product_id", "left").select(
         "product_id", "product_name", "product_brand", "product_category", "department",
         "total_profit_margin", "total_revenue", "returned_items", "items_sold",
-        ratio9(F.col("returned_items"), F.col("items_sold")).alias("return_rate"),
+        (F.col("returned_items") / F.col("items_sold")).alias("return_rate"),
         F.round("_avg_price", 9).cast("double").alias("avg_sale_price"),
     )
 

@@ -45,7 +45,7 @@ PRODUCT_PERFORMANCE_CTE = """product_performance AS (
          min(product_category) AS product_category, min(department) AS department,
          sum(item_margin) AS total_profit_margin, sum(sale_price) AS total_revenue,
          CAST(count_if(is_returned) AS BIGINT) AS returned_items, CAST(count(*) AS BIGINT) AS items_sold,
-         CAST(round(count_if(is_returned) / count(*), 9) AS DOUBLE) AS return_rate,
+         CAST(count_if(is_returned) AS DOUBLE) / count(*) AS return_rate,
          CAST(round(avg(sale_price), 9) AS DOUBLE) AS avg_sale_price
   FROM enriched GROUP BY product_id)"""
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.operators.joins import left_join_nonnull
+from shopflow.operators.joins import left_join_keyed
 
 TICKET_ENRICHED_COLUMNS = (
     "ticket_id", "user_id", "order_id", "ticket_created_at", "issue_type", "priority",
@@ -42,7 +42,7 @@ def int_ticket_enriched_orders(tickets: DataFrame, extractions: DataFrame,
     x = extractions.select("ticket_id", "issue_type", "priority", "refund_risk", "root_cause",
                            "sentiment", "confidence_score", "requires_human_review")
     r = _revenue_side(revenue).withColumnRenamed("total_order_margin", "total_profit_margin")
-    return left_join_nonnull(t.join(x, "ticket_id", "left"), r, "order_id", "ticket_id") \
+    return left_join_keyed(t.join(x, "ticket_id", "left"), r, "order_id") \
         .select(*TICKET_ENRICHED_COLUMNS)
 
 
@@ -62,5 +62,5 @@ def fct_support_issues(ticket_orders: DataFrame, revenue: DataFrame) -> DataFram
     t = ticket_orders.select("ticket_id", "user_id", "order_id", "ticket_created_at", "sentiment",
                              "refund_risk", "priority", "issue_type", "root_cause",
                              "requires_human_review")
-    joined = left_join_nonnull(t, _revenue_side(revenue), "order_id", "ticket_id")
+    joined = left_join_keyed(t, _revenue_side(revenue), "order_id")
     return issue_indicators(joined).select(*SUPPORT_ISSUE_COLUMNS)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shopflow.operators import extraction as X
 from shopflow.plans.models import RawTables
+from shopflow.plans.workspace import new_work_dir
 from shopflow.sources.sinks import (
     attempt_log_append,
     attempt_log_create,
@@ -22,7 +23,7 @@ from shopflow.sources.sinks import (
 
 def extract_incremental(spark: SparkSession, tickets: DataFrame, log_location: str,
                         backend: X.ModelBackend, work_dir: str, limit: int | None = 50,
-                        run_id: str | None = None) -> DataFrame:
+                        run_id: str | None = None, partitions: int | None = None, in_flight: int = 1) -> DataFrame:
     """Classify pending tickets and append one logged attempt per ticket.
 
     Pending means text present and no log row with status exactly 'success', so
@@ -35,11 +36,8 @@ def extract_incremental(spark: SparkSession, tickets: DataFrame, log_location: s
     attempt_log_create(spark, log_location)
     log = read_attempt_log(spark, log_location)
     batch = X.pending_batch(X.pending_tickets(tickets, log), limit)
-    partitions = None
-    if limit is not None:
-        partitions = max(1, min(limit, spark.sparkContext.defaultParallelism))
     run_id = run_id or str(uuid.uuid4())
-    staged = X.stage_replies(X.classify_tickets(batch, backend, partitions=partitions),
+    staged = X.stage_replies(X.classify_tickets(batch, backend, partitions=partitions, in_flight=in_flight),
                              os.path.join(work_dir, "replies", f"run_id={run_id}"))
     records = X.attempt_records(X.validate_extractions(staged), backend.name, run_id)
     attempt_log_append(records, log_location)
@@ -56,9 +54,11 @@ class DrainReport:
 def extract_until_drained(spark: SparkSession, tickets: DataFrame, log_location: str,
                           backend: X.ModelBackend, work_dir: str, limit: int = 50,
                           max_runs: int | None = None) -> DataFrame:
-    """Repeat the capped incremental run until no pending ticket remains.
+    """Repeat the capped incremental run until every pending ticket was tried once.
 
-    Each run sees the log as the previous run left it. Returns one row per run
+    Each run sees the log as the previous run left it. A ticket that fails is not tried
+    again in the same drain, so a ticket that always fails cannot keep it going; it shows as a
+    failure and stays pending for the next one. Returns one row per run
     that appended rows: iteration, appended, successes, failures, computed from
     the log itself.
     """
@@ -67,7 +67,8 @@ def extract_until_drained(spark: SparkSession, tickets: DataFrame, log_location:
     while max_runs is None or i < max_runs:
         i += 1
         rid = str(uuid.uuid4())
-        appended = extract_incremental(spark, tickets, log_location, backend, work_dir,
+        tried = attempt_log_create(spark, log_location).where(F.col("run_id").isin([r for _, r in runs])).select("ticket_id")
+        appended = extract_incremental(spark, tickets.join(tried, "ticket_id", "left_anti") if runs else tickets, log_location, backend, work_dir,
                                        limit=limit, run_id=rid).count()
         if appended == 0:
             break
@@ -110,14 +111,15 @@ def build_marts(spark: SparkSession, models: RawTables, target_dir: str) -> Data
     """Refresh the five marts from one snapshot of the raw tables; report rows per mart.
 
     Staging views are published first. The enriched items and the order revenue
-    feed several marts, so each is computed once and checkpointed to the
-    shared folder (lineage cut, safe against lost executors) before the marts
+    feed several marts, so each is written once as Parquet to the shared folder before the marts
     are written in overwrite mode. Any failed write fails the job.
     """
     publish_staging_views(spark, models)
-    models.enriched = models.enriched.checkpoint(eager=True)
-    models.order_revenue = models.order_revenue.checkpoint(eager=True)
-    models.stg_ticket_extractions = models.stg_ticket_extractions.checkpoint(eager=True)
+    work = new_work_dir(spark, "marts")
+    for name in ("enriched", "order_revenue", "stg_ticket_extractions"):
+        getattr(models, name).write.parquet(f"{work}/{name}")
+        setattr(models, name, spark.read.parquet(f"{work}/{name}"))
+    models.ticket_order_revenue = models.order_revenue
     written = []
     for name in MARTS:
         table = sink_replace_table(getattr(models, name), name, os.path.join(target_dir, name))

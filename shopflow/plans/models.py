@@ -6,7 +6,7 @@ run is derived from the same snapshot of the inputs.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +19,11 @@ from shopflow.sources.raw import source_scan
 class RawTables:
     spark: SparkSession
     base_dir: str
+    #: Paths or catalog names of tables that lie elsewhere, such as a job's output.
+    locations: dict[str, str] = field(default_factory=dict)
 
     def raw(self, name: str) -> DataFrame:
-        return source_scan(self.spark, self.base_dir, name)
+        return source_scan(self.spark, self.base_dir, name, self.locations.get(name))
 
     @cached_property
     def stg_orders(self) -> DataFrame:
@@ -64,6 +66,12 @@ class RawTables:
     def order_revenue(self) -> DataFrame:
         return sales.int_order_revenue(self.enriched)
 
+    @cached_property
+    def ticket_order_revenue(self) -> DataFrame:
+        """Revenue of the orders that have a ticket; few do, so the others are not aggregated."""
+        asked = self.stg_support_tickets.select("order_id").where("order_id is not null").distinct()
+        return sales.int_order_revenue(self.enriched.join(asked, "order_id", "left_semi"))
+
     @cached_property
     def product_performance(self) -> DataFrame:
         return sales.int_product_performance(self.enriched, self.stg_products)
@@ -87,8 +95,8 @@ class RawTables:
     @cached_property
     def ticket_enriched_orders(self) -> DataFrame:
         return support.int_ticket_enriched_orders(
-            self.stg_support_tickets, self.stg_ticket_extractions, self.order_revenue)
+            self.stg_support_tickets, self.stg_ticket_extractions, self.ticket_order_revenue)
 
     @cached_property
     def fct_support_issues(self) -> DataFrame:
-        return support.fct_support_issues(self.ticket_enriched_orders, self.order_revenue)
+        return support.fct_support_issues(self.ticket_enriched_orders, self.ticket_order_revenue)

@@ -25,6 +25,7 @@ from shopflow.sources.sinks import (
     attempt_log_create,
     read_attempt_log,
     sink_replace_table,
+    sink_view,
 )
 from shopflow.streaming import jobs as streams
 
@@ -39,23 +40,23 @@ def _replace(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 # ---- staging -------------------------------------------------------------------
 
 def run_stg_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RawTables(spark, base_dir).stg_orders
+    return sink_view(RawTables(spark, base_dir).stg_orders, "stg_orders")
 
 
 def run_stg_order_items(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RawTables(spark, base_dir).stg_order_items
+    return sink_view(RawTables(spark, base_dir).stg_order_items, "stg_order_items")
 
 
 def run_stg_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RawTables(spark, base_dir).stg_products
+    return sink_view(RawTables(spark, base_dir).stg_products, "stg_products")
 
 
 def run_stg_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RawTables(spark, base_dir).stg_users
+    return sink_view(RawTables(spark, base_dir).stg_users, "stg_users")
 
 
 def run_stg_support_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RawTables(spark, base_dir).stg_support_tickets
+    return sink_view(RawTables(spark, base_dir).stg_support_tickets, "stg_support_tickets")
 
 
 def run_attempts_typed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -67,7 +68,7 @@ def run_attempts_successful(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_stg_ticket_extractions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RawTables(spark, base_dir).stg_ticket_extractions
+    return sink_view(RawTables(spark, base_dir).stg_ticket_extractions, "stg_ticket_extractions")
 
 
 # ---- intermediate models and marts -----------------------------------------------
@@ -226,7 +227,7 @@ def run_load_raw_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     frames = []
     for name in MART_SOURCES:
         missing = raw_io.missing_columns(spark, base_dir, name)
-        df = raw_io.source_scan(spark, base_dir, name)
+        df = raw_io.source_scan(spark, base_dir, name, allow_missing=True)
         frames.append(df.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count",
             F.array(*[F.lit(c) for c in missing]).cast("array<string>").alias("missing_columns")))
@@ -376,7 +377,7 @@ def run_attempt_log_create(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_extract_microbatches(spark: SparkSession, base_dir: str) -> DataFrame:
     work = new_work_dir(spark, "microbatch")
     log = _working_log(spark, base_dir, work)
-    stream = raw_io.stream_source(spark, base_dir, "support_tickets", max_files=1)
+    stream = raw_io.stream_source(spark, base_dir, "support_tickets")
     prefix = streams.extract_microbatches(spark, stream, log, os.path.join(work, "checkpoint"))
     return streams.stream_appended_rows(spark, log, prefix)
 
@@ -404,23 +405,23 @@ def run_sink_replace_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_stream_order_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     m = RawTables(spark, base_dir)
-    items = raw_io.stream_source(spark, base_dir, "raw_order_items", max_files=1)
+    items = raw_io.stream_source(spark, base_dir, "raw_order_items")
     return streams.stream_order_revenue(spark, items, m.stg_orders, m.stg_products, m.stg_users,
                                         new_work_dir(spark, "stream-revenue"))
 
 
 def run_stream_latest_extraction(spark: SparkSession, base_dir: str) -> DataFrame:
-    log = raw_io.stream_source(spark, base_dir, "extraction_attempts", max_files=1)
+    log = raw_io.stream_source(spark, base_dir, "extraction_attempts")
     return streams.stream_latest_extraction(spark, log, new_work_dir(spark, "stream-latest"))
 
 
 def run_stream_ticket_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream-ingest")
-    t = raw_io.stream_source(spark, base_dir, "support_tickets", max_files=1)
+    t = raw_io.stream_source(spark, base_dir, "support_tickets")
     return streams.stream_ticket_ingest(spark, t, os.path.join(work, "tickets"),
                                         os.path.join(work, "checkpoint"))
 
 
 def run_stream_daily_attempt_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    log = raw_io.stream_source(spark, base_dir, "extraction_attempts", max_files=1)
+    log = raw_io.stream_source(spark, base_dir, "extraction_attempts")
     return streams.stream_daily_attempt_counts(spark, log, new_work_dir(spark, "stream-counts"))

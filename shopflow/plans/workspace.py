@@ -30,15 +30,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for one run of a job, under the shared checkpoint folder."""
+    """The path of a fresh folder for one run of a job, under the shared checkpoint folder."""
     root = checkpoint_root(spark)
-    path = os.path.join(root, "shopflow", f"{purpose}-{uuid.uuid4().hex[:12]}")
-    local = _strip_scheme(path)
-    if "://" not in local:
-        os.makedirs(local, exist_ok=True)
-    return path
+    return os.path.join(root, "shopflow", f"{purpose}-{uuid.uuid4().hex[:12]}")

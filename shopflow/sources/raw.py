@@ -1,7 +1,6 @@
 """Readers for the raw tables.
 
-Every reader applies the declared schema instead of inferring one, so a file
-with an unexpected type fails at read time and column pruning reaches the scan.
+Every reader returns the declared columns and types, whatever else a file holds.
 """
 
 from __future__ import annotations
@@ -10,7 +9,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shopflow.sources.schemas import RAW_SCHEMAS
 
@@ -20,21 +18,25 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def source_scan(spark: SparkSession, base_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """Read one raw table with its declared schema.
+def read_location(spark: SparkSession, location: str) -> DataFrame:
+    """A table by its path, or by its catalog name if there is no slash in it."""
+    return spark.read.parquet(location) if "/" in location else spark.table(location)
 
-    Columns the file lacks come back as NULL columns of the declared type, so the
-    staging models always see the full schema; ``missing_columns`` reports them.
+
+def source_scan(spark: SparkSession, base_dir: str, name: str, location: str | None = None,
+                allow_missing: bool = False) -> DataFrame:
+    """Read one raw table with its declared columns and types.
+
+    A missing column raises, since a model over NULLs would be silently wrong. With
+    ``allow_missing`` it comes back as NULLs of its type; ``missing_columns`` names it.
     """
-    schema = schema or RAW_SCHEMAS[name]
-    path = table_path(base_dir, name)
-    present = set(spark.read.parquet(path).columns)
-    readable = [f for f in schema.fields if f.name in present]
-    df = spark.read.schema(StructType(readable)).parquet(path)
-    return df.select(
-        *[F.col(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name)
-          for f in schema.fields]
-    )
+    fields = RAW_SCHEMAS[name].fields
+    df = read_location(spark, location or table_path(base_dir, name))
+    missing = [f.name for f in fields if f.name not in df.columns]
+    if missing and not allow_missing:
+        raise ValueError(f"{name} lacks the columns {', '.join(missing)}")
+    return df.select(*[(F.lit(None) if f.name in missing else F.col(f.name)).cast(f.dataType).alias(f.name)
+                       for f in fields])
 
 
 def missing_columns(spark: SparkSession, base_dir: str, name: str) -> list[str]:
@@ -48,16 +50,22 @@ def read_tables(spark: SparkSession, base_dir: str, *names: str) -> dict[str, Da
     return {n: source_scan(spark, base_dir, n) for n in names}
 
 
-def stream_source(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Asked of the storage that holds the path, whatever its scheme."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    storage = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return storage.getFileStatus(target).isDirectory()
+
+
+def stream_source(spark: SparkSession, base_dir: str, name: str, max_bytes: int = 1 << 30) -> DataFrame:
     """Read a raw table as a file stream with its declared schema.
 
     The table may be a single file or a folder of files; new files that appear
-    under the same name are picked up by later micro-batches.
+    under the same name are picked up by later micro-batches. A batch takes files up to
+    ``max_bytes`` bytes, so that what it reads of other tables serves many rows.
     """
     path = table_path(base_dir, name)
-    reader = spark.readStream.schema(RAW_SCHEMAS[name])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    if "://" in path and not path.startswith("file:") or os.path.isdir(path):
+    reader = spark.readStream.schema(RAW_SCHEMAS[name]).option("maxBytesPerTrigger", max_bytes)
+    if _is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))

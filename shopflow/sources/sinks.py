@@ -29,6 +29,9 @@ def sink_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+FILES_PER_DAY = 8
+
+
 def _log_exists(spark: SparkSession, location: str) -> bool:
     try:
         spark.read.schema(ATTEMPT_LOG).parquet(location).limit(0).collect()
@@ -61,7 +64,8 @@ def attempt_log_append(attempts: DataFrame, location: str) -> None:
 
     Rows are sorted within each write task so every file holds runs of the same
     ticket and status, which keeps Parquet min/max statistics selective for
-    readers that filter on them. A write error propagates and fails the job.
+    readers that filter on them. Each day gets at most FILES_PER_DAY files per write. A write error propagates and fails the job.
     """
-    rows = as_log_rows(attempts).sortWithinPartitions("extracted_date", "ticket_id", "status")
+    spread = F.pmod(F.xxhash64("ticket_id"), F.lit(FILES_PER_DAY))
+    rows = as_log_rows(attempts).repartition("extracted_date", spread).sortWithinPartitions("extracted_date", "ticket_id", "status")
     rows.write.mode("append").partitionBy("extracted_date").parquet(location)

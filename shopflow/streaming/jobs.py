@@ -32,6 +32,9 @@ def _run(writer, checkpoint: str):
 
 
 def _changes_writer(stream: DataFrame, changes: str):
+    schema = stream.schema.add("_batch", "long")
+    stream.sparkSession.createDataFrame([], schema).write.mode("append").parquet(changes)  # so that a stream without rows has a result
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("_batch", F.lit(batch_id).cast("long")) \
              .write.mode("append").parquet(changes)
@@ -48,8 +51,12 @@ def latest_versions(spark: SparkSession, changes: str, keys: list[str]) -> DataF
 # ---- classification as tickets arrive ---------------------------------------------
 
 def extract_microbatches(spark: SparkSession, ticket_stream: DataFrame, log_location: str,
-                         checkpoint: str, run_prefix: str | None = None):
-    """Classify newly arrived tickets per micro-batch with the offline rules and log them.
+                         checkpoint: str, run_prefix: str | None = None,
+                         backend: X.ModelBackend | None = None, work_dir: str | None = None):
+    """Classify newly arrived tickets per micro-batch and log them.
+
+    With a ``backend`` its replies are written once under ``work_dir`` and then validated, as in
+    the batch job; without one the offline rules label the tickets.
 
     Every batch rereads the log, so a ticket that already has a success is
     skipped, also when a batch is replayed after a crash. Each batch gets its
@@ -61,7 +68,12 @@ def extract_microbatches(spark: SparkSession, ticket_stream: DataFrame, log_loca
     def process(batch: DataFrame, batch_id: int) -> None:
         log = read_attempt_log(spark, log_location)
         pending = X.pending_tickets(batch, log)
-        rows = X.offline_attempt_records(pending, f"{prefix}-{batch_id:06d}")
+        run_id = f"{prefix}-{batch_id:06d}"
+        if backend is None:
+            rows = X.offline_attempt_records(pending, run_id)
+        else:
+            replies = X.stage_replies(X.classify_tickets(pending, backend), os.path.join(work_dir, f"{run_id}-{uuid.uuid4().hex[:8]}"))
+            rows = X.attempt_records(X.validate_extractions(replies), backend.name, run_id)
         attempt_log_append(rows, log_location)
 
     _run(ticket_stream.writeStream.foreachBatch(process), checkpoint)
