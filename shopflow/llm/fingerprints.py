@@ -39,7 +39,7 @@ def paragraph_sums(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     cuts = np.searchsorted(owner, np.arange(texts + 1))
     strong = np.zeros((texts, STRONG), np.uint64)
     for lane in range(STRONG):
-        sums = np.append(np.uint64(0), np.cumsum(mixed(keys + np.uint64(lane + 1) * np.uint64(0x9E3779B97F4A7C15))))
+        sums = np.append(np.uint64(0), np.cumsum(mixed(keys + np.uint64((lane + 1) * 0x9E3779B97F4A7C15 % (1 << 64)))))
         strong[:, lane] = sums[cuts[1:]] - sums[cuts[:-1]]
     words, begins, stops, first = spaced_words(data, bounds)
     counts = np.diff(first)
