@@ -32,7 +32,7 @@ from shopflow.llm.textblocks import mixed, range_hashes, spaced_words, text_bloc
 from shopflow.plans.workspace import checkpoint_root
 
 BAND_GROWTH = 1.5
-COLLISION_COST = 200.0
+COLLISION_COST = 50.0
 _SEEN = 200_000
 
 
@@ -77,7 +77,7 @@ def band(number: int, percent: int) -> tuple[int, int, int, int, bool]:
             rate = (needed + spare) * math.exp(-mean) * (1 + mean * deletions)
             weak = 1 - sum(math.exp(-rate) * rate ** k / math.factorial(k) for k in range(spare + 1)) if rate < 50 else 1.0
         segments = needed + spare
-        cost = (segments + deletions * high) * (1 + COLLISION_COST * math.exp(-low / segments))
+        cost = segments * (1 + COLLISION_COST * math.exp(-low / segments)) + deletions * high
         if best is None or cost < best[0]:
             best = (cost, segments, spare, deletions)
     return low, high, *best[1:]
@@ -133,16 +133,33 @@ def _list_array(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values.view(np.int64)))
 
 
-def _profiles(words: int, percent: int):
-    """Set id, size and keys of every document; a task gives the keys of equal sets once."""
+def _set_ids(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One number per set that does not depend on the order of its shingles."""
+    sums = np.append(np.uint64(0), np.cumsum(mixed(hashes)))
+    ends = np.cumsum(sizes)
+    return mixed(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64)).view(np.int64)
+
+
+def _profiles(words: int):
+    """Size and id of every document's set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
         for batch in batches:
             for a, b, data, offsets in text_blocks(batch.column("_text")):
                 hashes, sizes = shingle_sets(data, offsets, words)
-                sums = np.append(np.uint64(0), np.cumsum(mixed(hashes)))
-                ends = np.cumsum(sizes)
-                ids = mixed(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64)).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(a, b - a), pa.array(sizes, pa.int64()), pa.array(_set_ids(hashes, sizes))],
+                    names=["doc_id", "n_shingles", "set_id"])
+    return run
+
+
+def _keys(words: int, percent: int):
+    """(set id, key) for every key of every set; a task gives those of equal sets once."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            for _, _, data, offsets in text_blocks(batch.column("_text")):
+                hashes, sizes = shingle_sets(data, offsets, words)
+                ids = _set_ids(hashes, sizes)
                 fresh = np.zeros(len(ids), bool)
                 for i, k in enumerate(ids.tolist()):
                     if k not in seen:
@@ -150,11 +167,8 @@ def _profiles(words: int, percent: int):
                         seen.add(k)
                 if len(seen) > _SEEN:
                     seen.clear()
-                some = np.where(fresh, sizes, 0)
-                keys, numbers = segment_keys(hashes[np.repeat(fresh, sizes)], some, percent)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(a, b - a), pa.array(sizes, pa.int64()), pa.array(ids), _list_array(keys, numbers)],
-                    names=["doc_id", "n_shingles", "set_id", "keys"])
+                keys, numbers = segment_keys(hashes[np.repeat(fresh, sizes)], np.where(fresh, sizes, 0), percent)
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, numbers)), pa.array(keys.view(np.int64))], names=["set_id", "key"])
     return run
 
 
@@ -186,10 +200,25 @@ def _links(stars: DataFrame, percent: int) -> DataFrame:
     hub = rows.groupBy("centre").agg(F.max(F.struct("slack", "node")).alias("hub"))
     rows = rows.join(hub, "centre")
     sure = rows.where("slack + hub.slack >= 0 and node != hub.node").select(F.col("hub.node").alias("a"), F.col("node").alias("b"))
-    out = rows.where("slack + hub.slack < 0").select("centre", F.col("node").alias("a"), F.col("slack").alias("sa"), F.explode("diff").alias("e"))
-    far = rows.select("centre", F.col("node").alias("b"), F.col("slack").alias("sb"), F.explode("diff").alias("e"))
-    shared = out.join(far, ["centre", "e"]).where("a != b").groupBy("centre", "a", "b", "sa", "sb").agg(F.count(F.lit(1)).alias("k"))
-    return sure.union(shared.where(F.col("sa") + F.col("sb") + 2 * (100 + percent) * F.col("k") >= 0).select("a", "b")).distinct()
+    # A pair with an outsider shares at least `needed` differences, so among all but the last
+    # needed - 1 differences of either one, rarest first, there is a common one.
+    step = F.lit(2.0 * (100 + percent))
+    outside = F.col("slack") + F.col("hub.slack") < 0
+    needed_out = F.ceil(-(F.col("slack") + F.col("hub.slack")) / step)
+    needed_any = F.floor((F.col("hub.slack") - F.col("slack")) / step) + 1
+    each = rows.select("centre", "node", F.when(outside, F.size("diff") - needed_out + 1).otherwise(0).alias("first_out"),
+                       (F.size("diff") - needed_any + 1).alias("first_any"), F.explode("diff").alias("e"))
+    each = each.join(rows.where(outside).select("centre").distinct(), "centre", "left_semi")
+    each = each.withColumn("f", F.count(F.lit(1)).over(Window.partitionBy("centre", "e")))
+    each = each.withColumn("r", F.row_number().over(Window.partitionBy("centre", "node").orderBy("f", "e")))
+    each = each.where("f > 1 and r <= greatest(first_out, first_any)")
+    out = each.where("r <= first_out").select("centre", "e", F.col("node").alias("a"))
+    near = each.where("r <= first_any").select("centre", "e", F.col("node").alias("b"))
+    met = out.join(near, ["centre", "e"]).where("a != b").groupBy("a", "b").agg(F.min("centre").alias("centre"))
+    sides = [rows.select("centre", F.col("node").alias(n), F.col("slack").alias("s" + n), F.col("diff").alias("d" + n)) for n in ("a", "b")]
+    shared = F.size(F.array_intersect("da", "db"))
+    close = met.join(sides[0], ["centre", "a"]).join(sides[1], ["centre", "b"]).where(F.col("sa") + F.col("sb") + 2 * (100 + percent) * shared >= 0)
+    return sure.union(close.select("a", "b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, text: str = "text") -> DataFrame:
@@ -204,11 +233,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, te
     checkpoint_root(spark)
     ship_to_workers(spark)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("_text"))
-    profiles = texts.mapInArrow(_profiles(words, percent), "doc_id long, n_shingles long, set_id long, keys array<bigint>").checkpoint()
+    profiles = texts.mapInArrow(_profiles(words), "doc_id long, n_shingles long, set_id long").checkpoint()
     sets = profiles.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"))
     by_key = Window.partitionBy("key").orderBy("set_id")
-    pairs = (profiles.select("set_id", F.explode("keys").alias("key"))
+    pairs = (texts.where("doc_id is not null").select("_text").mapInArrow(_keys(words, percent), "set_id long, key long")
              .withColumn("centre", F.first("set_id").over(by_key)).where("centre != set_id")
              .select("centre", "set_id").distinct().checkpoint())
     linked = pairs.select("set_id").union(pairs.select(F.col("centre").alias("set_id"))).distinct()
@@ -223,7 +252,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, te
     groups = components(_links(stars.checkpoint(), percent), "a", "b")
     named = sets.join(groups, "node").select("set_id", "component")
     named = sets.join(named, "set_id", "left").select("set_id", F.coalesce("component", "node").alias("component_id"))
-    return profiles.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left").select(
+    return profiles.join(named, "set_id", "left").select(
         "doc_id", "n_shingles",
         F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
