@@ -3,7 +3,7 @@
 Two lines within EDITS edits of each other share one of EDITS + 1 equal parts of the
 shorter one, shifted by a few characters at most. Every distinct line is indexed by the
 hashes of its own parts and probes for lines of its own length or slightly shorter ones
-with the substrings that can still match. Pairs that meet are verified by edit distance,
+with the substrings that can still match. Lines that meet are compared by edit distance,
 computed within the band that the limit leaves.
 """
 
@@ -32,23 +32,16 @@ def _key(line: str, length: Column, number: int, edits: int, shift: int = 0) ->
     return F.xxhash64(F.lit(number), length, F.substring(F.col(line), start + 1 + shift, size))
 
 
-def index_keys(line: str, edits: int = EDITS) -> Column:
-    """Hashes of the line's own parts."""
-    return F.array(*[_key(line, F.length(line), i, edits) for i in range(edits + 1)])
-
-
-def probe_keys(line: str, edits: int = EDITS) -> Column:
-    """Hashes of the substrings that a line at most ``edits`` shorter can have as a part.
+def part_keys(line: str, edits: int = EDITS) -> Column:
+    """Hashes of the line's own ``edits`` + 1 parts, then of other substrings that match parts of lines at most ``edits`` shorter.
 
     Part i of the shorter line can only be shifted by the edits before it, and these
     and the edits after it together make up the difference in length.
     """
-    keys = []
-    for less in range(edits + 1):
-        for i in range(edits + 1):
-            for shift in range(max(-i, less - (edits - i)), min(i, less + (edits - i)) + 1):
-                keys.append(_key(line, F.length(line) - less, i, edits, shift))
-    return F.array(*keys)
+    own = [(0, i, 0) for i in range(edits + 1)]
+    others = [(less, i, shift) for less in range(edits + 1) for i in range(edits + 1)
+              for shift in range(max(-i, less - (edits - i)), min(i, less + (edits - i)) + 1) if (less, shift) != (0, 0)]
+    return F.array(*[_key(line, F.length(line) - less, i, edits, shift) for less, i, shift in own + others])
 
 
 def repeated_lines(docs: DataFrame, text: str = "text", edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -62,18 +55,22 @@ def repeated_lines(docs: DataFrame, text: str = "text", edits: int = EDITS, min_
     lines = docs.where(F.col("doc_id").isNotNull() & F.col(text).isNotNull()).select(
         F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("n", "line"))
     lines = lines.where(F.length("line") >= min_chars).withColumn("h", F.xxhash64("line"))
-    places = lines.select("doc_id", "n", "h", index_keys("line", edits).alias("own"), probe_keys("line", edits).alias("probes"))
+    places = lines.select("doc_id", "n", "h", part_keys("line", edits).alias("keys"))
     first = F.min(F.struct("doc_id", "n")).alias("first")
-    distinct = places.groupBy("h").agg(first, F.first("own").alias("own"), F.first("probes").alias("probes")).checkpoint()
-    own = distinct.select(F.col("h").alias("a"), F.explode("own").alias("key"))
-    probes = distinct.select(F.col("h").alias("b"), F.explode("probes").alias("key"))
-    pairs = own.join(probes, "key").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
-    met = pairs.select(F.col("a").alias("h")).union(pairs.select(F.col("b").alias("h"))).distinct()
-    texts = maybe_among(lines.select("h", "line"), "h", met).dropDuplicates(["h"])
-    firsts = texts.join(distinct.select("h", "first"), "h").join(met, "h", "left_semi")
-    left = firsts.select(F.col("h").alias("a"), F.col("line").alias("line_a"), F.col("first").alias("first_a"))
-    right = firsts.select(F.col("h").alias("b"), F.col("line").alias("line_b"), F.col("first").alias("first_b"))
-    near = pairs.join(left, "a").join(right, "b").where(F.levenshtein("line_a", "line_b", edits) >= 0)
+    distinct = places.groupBy("h").agg(first, F.first("keys").alias("keys")).checkpoint()
+    keys = distinct.select("h", F.posexplode("keys").alias("i", "key"))
+    own, probes = keys.where(F.col("i") <= edits).select(F.col("h").alias("a"), "key"), keys.select(F.col("h").alias("b"), "key")
+    # Only lines whose keys meet another line's need their text; it is compared inside the
+    # join, so pairs that share a part but are not near are never written out.
+    met = own.join(probes, (own.key == probes.key) & (own.a != probes.b), "left_semi").checkpoint()
+    shared = met.select("key").distinct()
+    asking = probes.join(shared, "key", "left_semi").checkpoint()
+    wanted = met.select(F.col("a").alias("h")).union(asking.select(F.col("b").alias("h"))).distinct()
+    texts = maybe_among(lines.select("h", "line"), "h", wanted).dropDuplicates(["h"])
+    firsts = texts.join(distinct.select("h", "first"), "h").join(wanted, "h", "left_semi").checkpoint()
+    left = met.join(firsts.select(F.col("h").alias("a"), F.col("line").alias("line_a"), F.col("first").alias("first_a")), "a")
+    right = asking.join(firsts.select(F.col("h").alias("b"), F.col("line").alias("line_b"), F.col("first").alias("first_b")), "b")
+    near = left.join(right, (left.key == right.key) & (F.col("a") != F.col("b")) & (F.levenshtein("line_a", "line_b", edits) >= 0))
     later = near.select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("h")).distinct()
     known = distinct.select("h", "first").join(later.withColumn("near", F.lit(True)), "h", "left")
     again = lines.select("doc_id", "n", "h").join(known, "h")
