@@ -7,8 +7,8 @@ shingles, half as many are used and agree up to one shingle, found through the
 neighbourhood of one-shingle deletions. Which of the two a size band uses follows
 from their expected cost. Each segment's shingles make one key.
 
-Documents that share a key form a star around the first of them, so no group is
-expanded into all its pairs. Links between two others follow exactly from their
+A few documents that share a key are compared with each other. Many of them form a star
+around the first one, so no large group is expanded into all its pairs. Links between two others follow exactly from their
 differences to a common reference: the star's majority set. Two sets are close
 only if both are near it or if their few differences overlap.
 """
@@ -32,7 +32,11 @@ from shopflow.llm.textblocks import mixed, range_hashes, spaced_words, text_bloc
 from shopflow.plans.workspace import checkpoint_root
 
 BAND_GROWTH = 1.5
-COLLISION_COST = 50.0
+COLLISION_COST = 5.0
+#: Keys that a close pair shares beyond the first, in bands of sets of LARGE shingles or more.
+EXTRA_KEYS, LARGE = 3, 50
+#: Up to so many rows with the same key are paired with each other; more form a star.
+SMALL_GROUP = 16
 _SEEN = 200_000
 
 
@@ -67,9 +71,9 @@ def band(number: int, percent: int) -> tuple[int, int, int, int, bool]:
     most = (100 - percent) * 2 * high // (100 + percent)
     if not most:  # only equal sets are similar, and those share their id
         return low, high, 0, 0, False
-    best = None
+    best, extra = None, EXTRA_KEYS * (low >= LARGE)
     for deletions in (False, True):
-        needed = (most // 2 if deletions else most) + 1
+        needed = (most // 2 if deletions else most) + 1 + extra
         spare, weak = 0, 1.0
         while weak > 1e-3 and spare < needed:
             spare += 1
@@ -83,8 +87,8 @@ def band(number: int, percent: int) -> tuple[int, int, int, int, bool]:
     return low, high, *best[1:]
 
 
-def segment_keys(hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of every set, set after set, and their number in each.
+def segment_keys(hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys of every set, how many of their band a close pair shares at least, and the set of each.
 
     A set has the keys of its own size band, and those of the next band if a set
     in it can be similar.
@@ -102,7 +106,7 @@ def segment_keys(hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[n
     scheme = np.concatenate([numbers[own], numbers[next_too] + 1])
     entry, scheme = entry[segments[scheme] > 0], scheme[segments[scheme] > 0]
     if not len(entry):
-        return np.zeros(0, np.uint64), np.zeros(len(sizes), np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     m = segments[scheme]
     base = np.cumsum(m) - m
     token = hashes[flat_ranges(begins[entry], sizes[entry])]
@@ -119,14 +123,13 @@ def segment_keys(hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[n
     weak = np.bincount(owner, fill <= deletions[scheme][owner], len(entry)).astype(np.int64)
     shows_empty = (weak > spares[scheme])
     keep = (fill > 0) | shows_empty[owner]
-    keys, owners = [mixed(sums[keep] + name[keep])], [entry[owner[keep]]]
+    keys, rows = [mixed(sums[keep] + name[keep])], [owner[keep]]
     less = deletions[scheme][row] & ((fill[place] > 1) | shows_empty[row])
     if less.any():
         keys.append(mixed(sums[place[less]] - value[less] + name[place[less]]))
-        owners.append(entry[row[less]])
-    keys, owners = np.concatenate(keys), np.concatenate(owners)
-    order = np.argsort(owners, kind="stable")
-    return keys[order], np.bincount(owners, minlength=len(sizes))
+        rows.append(row[less])
+    rows = np.concatenate(rows)
+    return np.concatenate(keys), 1 + EXTRA_KEYS * (lows[scheme[rows]] >= LARGE), entry[rows]
 
 
 def _list_array(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -153,7 +156,7 @@ def _profiles(words: int):
 
 
 def _keys(words: int, percent: int):
-    """(set id, key) for every key of every set; a task gives those of equal sets once."""
+    """Every key of every set, with the number of keys that a close pair shares; a task gives those of equal sets once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
@@ -167,8 +170,9 @@ def _keys(words: int, percent: int):
                         seen.add(k)
                 if len(seen) > _SEEN:
                     seen.clear()
-                keys, numbers = segment_keys(hashes[np.repeat(fresh, sizes)], np.where(fresh, sizes, 0), percent)
-                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, numbers)), pa.array(keys.view(np.int64))], names=["set_id", "key"])
+                keys, least, owner = segment_keys(hashes[np.repeat(fresh, sizes)], np.where(fresh, sizes, 0), percent)
+                yield pa.RecordBatch.from_arrays([pa.array(ids[owner]), pa.array(keys.view(np.int64)), pa.array(least, pa.int32())],
+                                                 names=["set_id", "key", "least"])
     return run
 
 
@@ -236,11 +240,16 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, te
     profiles = texts.mapInArrow(_profiles(words), "doc_id long, n_shingles long, set_id long").checkpoint()
     sets = profiles.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"))
-    by_key = Window.partitionBy("key").orderBy("set_id")
-    pairs = (texts.where("doc_id is not null").select("_text").mapInArrow(_keys(words, percent), "set_id long, key long")
-             .withColumn("centre", F.first("set_id").over(by_key)).where("centre != set_id")
-             .select("centre", "set_id").distinct().checkpoint())
-    linked = pairs.select("set_id").union(pairs.select(F.col("centre").alias("set_id"))).distinct()
+    by_key = Window.partitionBy("key")
+    met = (texts.where("doc_id is not null").select("_text").mapInArrow(_keys(words, percent), "set_id long, key long, least int")
+           .withColumn("n", F.count(F.lit(1)).over(by_key)).where("n > 1")
+           .withColumn("centre", F.first("set_id").over(by_key.orderBy("set_id"))).checkpoint())
+    pairs = met.where((F.col("n") > SMALL_GROUP) & (F.col("centre") != F.col("set_id"))).select("centre", "set_id").distinct().checkpoint()
+    # A close pair that meets in no large group meets in `least` small ones.
+    few = met.where(F.col("n") <= SMALL_GROUP).select("key", "least", "set_id").distinct()
+    few = few.join(few.select("key", F.col("set_id").alias("other")), "key").where("set_id < other").groupBy("set_id", "other").agg(
+        F.count(F.lit(1)).alias("k"), F.min("least").alias("least")).where("k >= least").select("set_id", "other").checkpoint()
+    linked = pairs.select("set_id").union(pairs.select("centre")).union(few.select("set_id")).union(few.select("other")).distinct()
     nodes = sets.join(linked, "set_id").checkpoint()
     wanted = maybe_among(texts.where("doc_id is not null").withColumnRenamed("doc_id", "node"), "node", nodes)
     shingles = wanted.mapInArrow(_sets(words), "node long, set array<bigint>").join(nodes, "node").dropDuplicates(["node"])
@@ -249,7 +258,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, te
     star = pairs.union(pairs.select("centre", F.col("centre").alias("set_id")).distinct())
     stars = star.join(shingles, "set_id").join(centres, "centre").select(
         "centre", "node", "size", F.array_union(F.array_except("set", "other"), F.array_except("other", "set")).alias("diff"))
-    groups = components(_links(stars.checkpoint(), percent), "a", "b")
+    other = shingles.select(F.col("set_id").alias("other"), F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("set").alias("set_b"))
+    common = F.size(F.array_intersect("set", "set_b"))
+    sized = few.join(shingles.select("set_id", "node", "size"), "set_id").join(other.select("other", "size_b"), "other").where(
+        (100 * F.col("size") >= percent * F.col("size_b")) & (100 * F.col("size_b") >= percent * F.col("size"))).select("set_id", "other")
+    direct = sized.join(shingles, "set_id").join(other, "other").where(
+        (100 + percent) * common >= percent * (F.col("size") + F.col("size_b"))).select(F.col("node").alias("a"), "b")
+    groups = components(_links(stars.checkpoint(), percent).union(direct), "a", "b")
     named = sets.join(groups, "node").select("set_id", "component")
     named = sets.join(named, "set_id", "left").select("set_id", F.coalesce("component", "node").alias("component_id"))
     return profiles.join(named, "set_id", "left").select(
