@@ -31,7 +31,7 @@ from shopflow.llm.components import components
 from shopflow.llm.textblocks import mixed, range_hashes, spaced_words, text_blocks
 from shopflow.plans.workspace import checkpoint_root
 
-BAND_GROWTH = 1.5
+BAND_GROWTH = 1.2
 COLLISION_COST = 5.0
 #: Keys that a close pair shares beyond the first, in bands of sets of LARGE shingles or more.
 EXTRA_KEYS, LARGE = 3, 50
@@ -59,51 +59,60 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.
     return found[new], np.bincount(doc[new], minlength=len(count))
 
 
-@lru_cache(maxsize=64)
-def band(number: int, percent: int) -> tuple[int, int, int, int, bool]:
-    """Smallest and largest set size of a band, its segments, its spare segments, and whether they use deletions.
+@lru_cache(maxsize=256)
+def band(number: int, percent: int) -> tuple[int, int, int, int, bool, int]:
+    """A size band: its smallest and largest set, segments, spare segments, whether keys leave out one shingle, and thin.
 
-    Spare segments let a set leave out the keys of (nearly) empty segments, which
-    many sets share: a close pair still agrees in one that is not.
+    Segments of at most ``thin`` shingles would make keys that sets with little else in
+    common share. Spare segments let a set leave those keys out: a close pair still
+    agrees in others.
     """
     low = math.ceil(BAND_GROWTH ** number)
     high = max(low, math.ceil(BAND_GROWTH ** (number + 1)) - 1)
     most = (100 - percent) * 2 * high // (100 + percent)
     if not most:  # only equal sets are similar, and those share their id
-        return low, high, 0, 0, False
+        return low, high, 0, 0, False, 0
     best, extra = None, EXTRA_KEYS * (low >= LARGE)
     for deletions in (False, True):
         needed = (most // 2 if deletions else most) + 1 + extra
-        spare, weak = 0, 1.0
-        while weak > 1e-3 and spare < needed:
-            spare += 1
-            mean = low / (needed + spare)
-            rate = (needed + spare) * math.exp(-mean) * (1 + mean * deletions)
-            weak = 1 - sum(math.exp(-rate) * rate ** k / math.factorial(k) for k in range(spare + 1)) if rate < 50 else 1.0
+        for thin, spread in ((deletions + 1, 1.5), (int(deletions), 3.0)):
+            spare, expected = 0, math.inf
+            while spare < min(needed, expected + spread * math.sqrt(expected)):
+                spare += 1
+                mean = low / (needed + spare)
+                expected = (needed + spare) * math.exp(-mean) * sum(mean ** k / math.factorial(k) for k in range(thin + 1))
+            if spare < needed:
+                break
         segments = needed + spare
         cost = segments * (1 + COLLISION_COST * math.exp(-low / segments)) + deletions * high
         if best is None or cost < best[0]:
-            best = (cost, segments, spare, deletions)
+            best = (cost, segments, spare, deletions, thin)
     return low, high, *best[1:]
 
 
 def segment_keys(hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The keys of every set, how many of their band a close pair shares at least, and the set of each.
 
-    A set has the keys of its own size band, and those of the next band if a set
-    in it can be similar.
+    A set has the keys of its own size band, and those of every higher band in which
+    a set can be similar.
     """
     numbers = np.zeros(len(sizes), np.int64)
     top = 1
-    while band(top, percent)[0] <= sizes.max(initial=0):
+    while percent * band(top, percent)[0] <= 100 * sizes.max(initial=0):
         numbers[sizes >= band(top, percent)[0]] = top
         top += 1
-    lows, _, segments, spares, deletions = (np.array(x) for x in zip(*(band(k, percent) for k in range(top + 1)), strict=True))
+    lows, _, segments, spares, deletions, thin = (np.array(x) for x in zip(*(band(k, percent) for k in range(top + 1)), strict=True))
     begins = np.cumsum(sizes) - sizes
-    own = np.flatnonzero(sizes > 0)
-    next_too = own[100 * sizes[own] >= percent * lows[numbers[own] + 1]]
-    entry = np.concatenate([own, next_too])
-    scheme = np.concatenate([numbers[own], numbers[next_too] + 1])
+    entry = np.flatnonzero(sizes > 0)
+    scheme = numbers[entry]
+    entries, schemes = [entry], [scheme]
+    while len(entry):
+        near = 100 * sizes[entry] >= percent * lows[np.minimum(scheme + 1, top)]
+        near &= scheme < top
+        entry, scheme = entry[near], scheme[near] + 1
+        entries.append(entry)
+        schemes.append(scheme)
+    entry, scheme = np.concatenate(entries), np.concatenate(schemes)
     entry, scheme = entry[segments[scheme] > 0], scheme[segments[scheme] > 0]
     if not len(entry):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -120,11 +129,15 @@ def segment_keys(hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[n
     sums = halves[0] + (halves[1] << np.uint64(32))
     owner = np.repeat(np.arange(len(entry)), m)
     name = mixed((scheme[owner] << 32).astype(np.uint64) + (np.arange(total) - base[owner]).astype(np.uint64))
-    weak = np.bincount(owner, fill <= deletions[scheme][owner], len(entry)).astype(np.int64)
-    shows_empty = (weak > spares[scheme])
-    keep = (fill > 0) | shows_empty[owner]
+    # The most shingles that a segment left out can have: thin, or fewer if that would leave out too many.
+    level = deletions[scheme].astype(np.int64) - 1
+    for most in range(int(thin.max()) + 1):
+        few = np.bincount(owner, fill <= most, len(entry)) <= spares[scheme]
+        level[few & (most >= deletions[scheme]) & (most <= thin[scheme])] = most
+    # A close set can have one shingle more or less in a segment: both then show what is left without it.
+    keep = fill > (level - deletions[scheme])[owner]
     keys, rows = [mixed(sums[keep] + name[keep])], [owner[keep]]
-    less = deletions[scheme][row] & ((fill[place] > 1) | shows_empty[row])
+    less = deletions[scheme][row] & (fill[place] > level[row])
     if less.any():
         keys.append(mixed(sums[place[less]] - value[less] + name[place[less]]))
         rows.append(row[less])
