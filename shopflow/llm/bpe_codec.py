@@ -32,7 +32,8 @@ from shopflow.llm.bpe_tables import (
 from shopflow.llm.textblocks import range_hashes, text_blocks
 
 WORD_END = "</w>"
-GROUP_BYTES = 24 << 20
+#: Text that is encoded together, and the part of it that is cut into words at a time.
+GROUP_BYTES, BLOCK_BYTES = 2 << 20, 1 << 19
 CODEC_SCHEMA = "n_tokens long, packed_ids binary, decoded string"
 
 
@@ -171,7 +172,7 @@ class Codec:
         pieces = [_pieces(t, self.special, self.normalizer) for t in texts]
         plain = pa.array([p for parts in pieces for p in parts[::2]], pa.large_string())
         occurrences, counts, words = [], [], []
-        for _, _, data, offsets in text_blocks(plain):
+        for _, _, data, offsets in text_blocks(plain, BLOCK_BYTES):
             starts, ends = word_ranges(data, offsets, self.bpe.classes)
             found = range_hashes(data, starts, ends)
             some, first, which = np.unique(found, return_index=True, return_inverse=True)

@@ -5,7 +5,9 @@ few shingles. The hash universe is cut into more segments than that, so at least
 one segment of the two sets agrees; where such segments would hold too few
 shingles, half as many are used and agree up to one shingle, found through the
 neighbourhood of one-shingle deletions. Which of the two a size band uses follows
-from their expected cost. Each segment's shingles make one key.
+from their expected cost. Each segment's shingles make one key. Segments of a single
+shingle make none as long as enough others are left, since texts that only quote the
+same passage share many of those.
 
 A few documents that share a key are compared with each other. Many of them form a star
 around the first one, so no large group is expanded into all its pairs. Links between two others follow exactly from their
@@ -38,6 +40,8 @@ EXTRA_KEYS, LARGE = 3, 50
 #: Up to so many rows with the same key are paired with each other; more form a star.
 SMALL_GROUP = 16
 _SEEN = 200_000
+#: Text per step of a task; the keys of its shingles take many times as much memory.
+BLOCK_BYTES = 1 << 20
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -160,7 +164,7 @@ def _profiles(words: int):
     """Size and id of every document's set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b, data, offsets in text_blocks(batch.column("_text")):
+            for a, b, data, offsets in text_blocks(batch.column("_text"), BLOCK_BYTES):
                 hashes, sizes = shingle_sets(data, offsets, words)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(a, b - a), pa.array(sizes, pa.int64()), pa.array(_set_ids(hashes, sizes))],
@@ -173,7 +177,7 @@ def _keys(words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            for _, _, data, offsets in text_blocks(batch.column("_text")):
+            for _, _, data, offsets in text_blocks(batch.column("_text"), BLOCK_BYTES):
                 hashes, sizes = shingle_sets(data, offsets, words)
                 ids = _set_ids(hashes, sizes)
                 fresh = np.zeros(len(ids), bool)
@@ -192,7 +196,7 @@ def _keys(words: int, percent: int):
 def _sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b, data, offsets in text_blocks(batch.column("_text")):
+            for a, b, data, offsets in text_blocks(batch.column("_text"), BLOCK_BYTES):
                 hashes, sizes = shingle_sets(data, offsets, words)
                 yield pa.RecordBatch.from_arrays([batch.column("node").slice(a, b - a), _list_array(hashes, sizes)], names=["node", "set"])
     return run

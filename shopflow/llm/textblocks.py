@@ -33,7 +33,7 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tu
         row = end
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     def powers(base: int) -> np.ndarray:
         steps = np.full(n + 1, base, np.uint64)
@@ -61,7 +61,7 @@ def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 
     Equal byte strings have equal hashes wherever they stand, in any block.
     """
-    size = 1 << max(22, int(len(data)).bit_length())
+    size = 1 << max(16, int(len(data)).bit_length())
     up, down = _powers(size)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_byte_values()[data] * up[:len(data)], out=sums[1:])
