@@ -227,15 +227,17 @@ def _links(stars: DataFrame, percent: int) -> DataFrame:
     outside = F.col("slack") + F.col("hub.slack") < 0
     needed_out = F.ceil(-(F.col("slack") + F.col("hub.slack")) / step)
     needed_any = F.floor((F.col("hub.slack") - F.col("slack")) / step) + 1
-    each = rows.select("centre", "node", F.when(outside, F.size("diff") - needed_out + 1).otherwise(0).alias("first_out"),
+    each = rows.select("centre", "node", "slack", F.size("diff").alias("d"), F.when(outside, F.size("diff") - needed_out + 1).otherwise(0).alias("first_out"),
                        (F.size("diff") - needed_any + 1).alias("first_any"), F.explode("diff").alias("e"))
     each = each.join(rows.where(outside).select("centre").distinct(), "centre", "left_semi")
     each = each.withColumn("f", F.count(F.lit(1)).over(Window.partitionBy("centre", "e")))
     each = each.withColumn("r", F.row_number().over(Window.partitionBy("centre", "node").orderBy("f", "e")))
-    each = each.where("f > 1 and r <= greatest(first_out, first_any)")
-    out = each.where("r <= first_out").select("centre", "e", F.col("node").alias("a"))
-    near = each.where("r <= first_any").select("centre", "e", F.col("node").alias("b"))
-    met = out.join(near, ["centre", "e"]).where("a != b").groupBy("a", "b").agg(F.min("centre").alias("centre"))
+    each = each.where("f > 1 and r <= greatest(first_out, first_any)").withColumn("left", F.col("d") - F.col("r") + 1)
+    out = each.where("r <= first_out").select("centre", "e", F.col("node").alias("a"), F.col("slack").alias("sa"), F.col("left").alias("la"))
+    near = each.where("r <= first_any").select("centre", "e", F.col("node").alias("b"), F.col("slack").alias("sb"), F.col("left").alias("lb"))
+    # From the first difference they have in common on, both must have enough left to make a link.
+    enough = F.col("sa") + F.col("sb") + 2 * (100 + percent) * F.least("la", "lb") >= 0
+    met = out.join(near, ["centre", "e"]).where((F.col("a") != F.col("b")) & enough).groupBy("a", "b").agg(F.min("centre").alias("centre"))
     sides = [rows.select("centre", F.col("node").alias(n), F.col("slack").alias("s" + n), F.col("diff").alias("d" + n)) for n in ("a", "b")]
     shared = F.size(F.array_intersect("da", "db"))
     close = met.join(sides[0], ["centre", "a"]).join(sides[1], ["centre", "b"]).where(F.col("sa") + F.col("sb") + 2 * (100 + percent) * shared >= 0)

@@ -45,6 +45,23 @@ def test_groups_equal_brute_force(spark):
         assert got == expected_groups(rows, words, percent)
 
 
+def test_large_groups_of_near_copies_equal_brute_force(spark):
+    pick, rows = random.Random(11), []
+    for size, copies in ((60, 70), (150, 70), (400, 40)):
+        base = [f"w{pick.randrange(5000)}" for _ in range(size)]
+        for _ in range(copies):
+            words = list(base)
+            for _ in range(pick.randrange(size // 12)):
+                words[pick.randrange(size)] = f"w{pick.randrange(5000)}"
+            rows.append((len(rows) * 7 % 1009, " ".join(words)))
+    # Texts that share nothing but a long passage.
+    passage = " ".join(f"p{i}" for i in range(60))
+    rows += [(2000 + i, " ".join([passage, *(f"w{pick.randrange(5000)}" for _ in range(200))])) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs).collect()}
+    assert got == expected_groups(rows, 5, 80)
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = [(3, "a b c d e f"), (1, "a b c d e f"), (1, "a b c d e f"), (2, "other words"), (None, "a b c d e f"), (4, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
