@@ -12,7 +12,7 @@ def _bit(key: str) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(1 << BITS)) + 1
 
 
-def _marked(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+def marked(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """``rows`` with a flag ``_maybe`` that is true wherever ``key`` occurs in ``wanted``."""
     maps = wanted.select(_bit(key).alias("_h")).groupBy(F.bitmap_bucket_number("_h").alias("_part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("_h")).alias("_map"))
@@ -28,10 +28,10 @@ def maybe_among(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     The bitmap has at most 8 MB, whatever the number of keys, so it can be broadcast.
     With more keys than it can tell apart it keeps more rows, never fewer.
     """
-    return _marked(rows, key, wanted).where("_maybe").drop("_maybe")
+    return marked(rows, key, wanted).where("_maybe").drop("_maybe")
 
 
 def without(rows: DataFrame, key: str, unwanted: DataFrame) -> DataFrame:
     """Rows whose ``key`` does not occur in ``unwanted``; only those that may are shuffled."""
-    marked = _marked(rows, key, unwanted)
+    marked = marked(rows, key, unwanted)
     return marked.where("not _maybe").union(marked.where("_maybe").join(unwanted.select(key), key, "left_anti").select(*marked.columns)).drop("_maybe")

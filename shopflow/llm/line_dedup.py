@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.bitmaps import maybe_among
+from shopflow.llm.bitmaps import marked, maybe_among
 from shopflow.plans.workspace import checkpoint_root
 
 EDITS = 2
@@ -85,10 +85,13 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", edits: int = EDITS,
     in doc_id and text are one document and lose the same lines.
     """
     repeated = repeated_lines(docs, text, edits, min_chars)
-    drops = repeated.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set(F.struct("n", "h")).alias("_drops"))
+    drops = repeated.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set(F.struct("n", "h")).alias("_drops")).checkpoint()
+    # Only documents that may have repeated lines are shuffled.
+    rows = marked(docs.withColumn("_doc", F.col("doc_id").cast("long")), "_doc", drops)
+    whole = rows.where("not _maybe").select(*docs.columns, F.lit(0).cast("long").alias("n_dropped"))
     lines = F.split(F.col(text), "\n")
     kept = F.filter(lines, lambda line, i: ~F.array_contains(F.col("_drops"), F.struct(i.alias("n"), F.xxhash64(line).alias("h"))))
-    joined = docs.join(drops, F.col("doc_id") == F.col("_doc"), "left")
     kept = F.when(F.col("_drops").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
     dropped = F.coalesce(F.size("_drops"), F.lit(0)).cast("long")
-    return joined.select(*[kept.alias(c) if c == text else F.col(c) for c in docs.columns], dropped.alias("n_dropped"))
+    cut = rows.where("_maybe").join(drops, "_doc", "left")
+    return whole.union(cut.select(*[kept.alias(c) if c == text else F.col(c) for c in docs.columns], dropped.alias("n_dropped")))
