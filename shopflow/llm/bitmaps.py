@@ -33,5 +33,5 @@ def maybe_among(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
 
 def without(rows: DataFrame, key: str, unwanted: DataFrame) -> DataFrame:
     """Rows whose ``key`` does not occur in ``unwanted``; only those that may are shuffled."""
-    marked = marked(rows, key, unwanted)
-    return marked.where("not _maybe").union(marked.where("_maybe").join(unwanted.select(key), key, "left_anti").select(*marked.columns)).drop("_maybe")
+    found = marked(rows, key, unwanted)
+    return found.where("not _maybe").union(found.where("_maybe").join(unwanted.select(key), key, "left_anti").select(*found.columns)).drop("_maybe")
