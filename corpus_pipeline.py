@@ -26,10 +26,10 @@ def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents without lines that an earlier one has; those left without a line of their own go."""
+    """Documents without lines that an earlier one has; those of which only blank lines are left go."""
     rows = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("doc"), "doc_id", "text")
     kept = line_dedup.drop_repeated_lines(rows)
-    own = F.exists(F.split("text", "\n"), lambda line: F.length(line) >= line_dedup.MIN_CHARS)
+    own = F.col("text").rlike(r"(?U)\S")
     doc = F.col("doc").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
     return kept.where((F.col("n_dropped") == 0) | own).select(doc.alias("doc")).select("doc.*").select(*docs.columns)
 
