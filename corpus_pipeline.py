@@ -19,9 +19,16 @@ from shopflow.plans.workspace import new_work_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents with a language; those without any letter, NULL and empty ones go."""
+    """Documents in any language; only those predicted ``und`` go: NULL, empty and without any letter.
+
+    Which language is predicted, and with what score, rejects nothing. Without labels to learn
+    languages from, the same documents stay.
+    """
+    model = language_id.train(docs)
+    if not model.languages:
+        return docs.where(language_id.has_letter("text"))
     rows = docs.select(F.struct("*").alias("doc"), "text")
-    found = language_id.identify(rows, language_id.train(docs), keep=("doc",))
+    found = language_id.identify(rows, model, keep=("doc",))
     return found.where(F.col("lang_pred") != language_id.UNKNOWN).select("doc.*")
 
 

@@ -151,6 +151,10 @@ def train(docs: DataFrame, per_language: int = 400) -> LanguageModel:
     return fit([r[2] for r in found], [r[0] for r in found])
 
 
+def has_letter(text: str) -> Column:
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",), text: str = "text") -> DataFrame:
     """Predicted language and score (0 to 1) of every whole text.
 
@@ -160,7 +164,7 @@ def identify(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("do
     spark = docs.sparkSession
     ship_to_workers(spark)
     shared = spark.sparkContext.broadcast(model)
-    rows = docs.select(*keep, F.col(text).alias("_text"), F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("_lettered"))
+    rows = docs.select(*keep, F.col(text).alias("_text"), has_letter(text).alias("_lettered"))
     schema = ", ".join([*(f"`{n}` {t}" for n, t in docs.select(*keep).dtypes), "lang_pred string, score double"])
     return rows.mapInArrow(_predictions(shared, list(keep)), schema)
 
