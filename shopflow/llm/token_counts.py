@@ -3,8 +3,8 @@
 A byte-pair tokenizer splits a word in one way only, and that split can be
 followed byte by byte: a state remembers, for every place where a token could
 still be open, the token before it and the tokens counted since. Each transition
-carries the change of the count. States are built when first met, and the table
-starts anew when it is full, so its memory is bounded.
+carries the change of the count. States are built when first met. When the table is
+full, even within a text, it starts anew with the states in use, so its memory is bounded.
 
 A block of texts is cut into equal chunks that advance together, one byte at a
 time. A word boundary resets the state, so a chunk maps every entering state to
@@ -146,11 +146,26 @@ class CountingTransducer:
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
 
-    def full(self) -> bool:
-        return self.used > len(self.keys) // 2
+    def _renewed(self, states: np.ndarray) -> np.ndarray:
+        """Empty the table, with room for a step of all ``states``, and return their new numbers."""
+        old, where = np.unique(states, return_inverse=True)
+        kept = [self.states[i] for i in old.tolist()]
+        while len(states) > 1 << self.bits - 1:
+            self.bits += 1
+        self._clear()
+        for state in kept:
+            if state not in self.ids:
+                self.ids[state] = len(self.states)
+                self.states.append(state)
+        return np.array([self.ids[state] for state in kept], np.int64)[where]
 
     def advance(self, states: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """One byte for every state at once: the new states and the changes of the counts."""
+        """One byte for every state at once: the new states and the changes of the counts.
+
+        States from before the call may not be used after it: the table may have started anew.
+        """
+        if self.used + len(states) > len(self.keys) // 2:
+            states = self._renewed(states)
         keys = (states << 8) | data
         at = self._slots(keys)
         wrong = np.flatnonzero(self.keys[at] != keys)
@@ -168,8 +183,6 @@ class CountingTransducer:
 
     def changes(self, data: np.ndarray, opens: np.ndarray, lanes: int) -> np.ndarray:
         """The change of the token count at every byte; ``opens`` marks first bytes of words."""
-        if self.full():
-            self._clear()
         lanes = max(1, min(lanes, len(data) // 64))
         steps = -(-len(data) // lanes)
         size = steps * lanes

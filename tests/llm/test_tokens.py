@@ -4,11 +4,13 @@ import hashlib
 import os
 import struct
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from shopflow.llm.bpe_codec import encoding_digests
-from shopflow.llm.token_counts import token_lengths
+from shopflow.llm.bpe_tables import read_bpe
+from shopflow.llm.token_counts import CountingTransducer, token_lengths, word_openings
 
 TEXTS = ["", None, "don't 's ''s I'll 're!'s", "   ", "a  b\n\n c  ", "hi<|endoftext|> there<|endoftext|>", "aaaa" * 3000, "日本 １２ ٣ 🎉 é É ΑΣ İ",
          " x y", "-" * 300, " " * 333 + "x", "abc'sdef 0000", "plain words, twice", "plain words, twice", "\x1c a <| b"]
@@ -28,6 +30,17 @@ def test_counts_equal_the_library(docs):
         assert got[i] == (len((text or "").encode()), number, number > 1024)
 
 
+def test_a_text_with_more_transitions_than_the_table_holds():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    bpe = read_bpe(path)
+    text = "".join(np.random.default_rng(2).choice(list("abcdefghijklmnopqrstuvwxyzABCDEFG0123 "), 20_000))
+    data = np.frombuffer(text.encode(), np.uint8)
+    opens = word_openings(data, np.array([0, len(data)]), bpe.classes)
+    number = len(Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids)
+    for bits, lanes in ((10, 64), (4, 64), (10, 1)):
+        assert CountingTransducer(bpe, bits).changes(data, opens, lanes).sum() == number
+
+
 def test_ids_and_decoded_text_equal_the_library(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
