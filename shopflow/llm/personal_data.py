@@ -1,10 +1,10 @@
 """Personal data in documents, and the words that give it away.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by their form.
-A word next to such an entity can reveal it as well: a user name that only ever stands
-beside one address, for example. How much it reveals is the pointwise mutual information of
-word and entity over the corpus, as a share of the information that the entity itself
-carries. Words above a threshold are marked too, to be generalised like the entities.
+A word can reveal such an entity as well: a name that only ever stands in documents with one
+address, for example. How much it reveals is the pointwise mutual information of word and
+entity over whole documents, as a share of the information that the entity itself carries.
+Words above a threshold are marked too, wherever they stand, to be generalised like the entities.
 """
 
 from __future__ import annotations
@@ -13,15 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.llm.bitmaps import maybe_among
-from shopflow.llm.license_scan import GAP
-from shopflow.llm.words import split_words
 from shopflow.plans.workspace import checkpoint_root
 
 MARK, OTHER_MARK = "\x01", "\x02"
-CONTEXT_CHARS = 40
-MIN_CONTEXTS = 3
 DISCLOSURE = 0.8
-SEEN = "array<struct<kind:int,i:int,size:int,found:string,head:string,tail:string>>"
+WORD_CHAR = r"\p{L}\p{M}\p{N}"
+MIN_WORD = 3
+SEEN = "array<struct<kind:int,i:int,size:int,found:string>>"
 
 #: Kind, a character that every match holds (a pattern), and the pattern. Possessive
 #: quantifiers and the look-behinds only save steps that cannot lead to another match.
@@ -39,8 +37,7 @@ def _pieces(text: str, kind: int) -> Column:
     _, hint, pattern = KINDS[kind]
     parts = F.split(F.regexp_replace(F.translate(text, MARK, OTHER_MARK), pattern, MARK + "$0" + MARK), MARK)
     rows = F.transform(parts, lambda p, i: F.struct(
-        F.lit(kind).alias("kind"), i.alias("i"), F.length(p).alias("size"), F.when(i % 2 == 1, p).alias("found"),
-        F.when(i % 2 == 0, F.left(p, F.lit(CONTEXT_CHARS))).alias("head"), F.when(i % 2 == 0, F.right(p, F.lit(CONTEXT_CHARS))).alias("tail")))
+        F.lit(kind).alias("kind"), i.alias("i"), F.length(p).alias("size"), F.when(i % 2 == 1, p).alias("found")))
     return F.when(F.col(text).rlike(hint), rows).otherwise(F.array().cast(SEEN))
 
 
@@ -53,60 +50,81 @@ def _is_real() -> Column:
             .otherwise(F.length(digits).between(9, 15)))
 
 
+def _document(text: str) -> Column:
+    """A key of the document that does not depend on when its row is read."""
+    return F.xxhash64(F.col("doc_id"), F.col(text)).alias("doc")
+
+
 def entity_spans(docs: DataFrame, text: str = "text") -> DataFrame:
-    """row_id, doc_id, kind (by number), start, finish, entity, and the text before and after it.
+    """row_id, doc_id, doc (a key of the document), kind (by number), start, finish and entity.
 
     Every input row has at least one row; the one without kind stands for the row itself.
     Positions are code points, the end exclusive.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", F.coalesce(F.col(text), F.lit("")).alias("_text"))
-    own = F.array(F.struct(*[F.lit(None).cast(t).alias(n) for n, t in
-                             (("kind", "int"), ("i", "int"), ("size", "int"), ("found", "string"), ("head", "string"), ("tail", "string"))]))
-    pieces = rows.select("row_id", "doc_id", F.inline(F.concat(own, *[_pieces("_text", k) for k in range(len(KINDS))])))
-    order = Window.partitionBy("row_id", "kind").orderBy("i")
-    placed = pieces.withColumns({
-        "finish": F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)).cast("long"),
-        "before": F.lag("tail").over(order), "after": F.lead("head").over(order)})
+    rows = docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", _document(text), F.coalesce(F.col(text), F.lit("")).alias("_text"))
+    own = F.array(F.struct(*[F.lit(None).cast(t).alias(n) for n, t in (("kind", "int"), ("i", "int"), ("size", "int"), ("found", "string"))]))
+    pieces = rows.select("row_id", "doc_id", "doc", F.inline(F.concat(own, *[_pieces("_text", k) for k in range(len(KINDS))])))
+    so_far = Window.partitionBy("row_id", "kind").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
+    placed = pieces.withColumn("finish", F.sum("size").over(so_far).cast("long"))
     found = placed.where(F.col("kind").isNull() | (F.col("found").isNotNull() & _is_real()))
-    return found.select("row_id", "doc_id", "kind", (F.col("finish") - F.col("size")).alias("start"), "finish", F.col("found").alias("entity"), "before", "after")
+    return found.select("row_id", "doc_id", "doc", "kind", (F.col("finish") - F.col("size")).alias("start"), "finish", F.col("found").alias("entity"))
 
 
-def _context_words(side: str) -> Column:
-    """Words of a piece of context with their start in it; a word cut by its edge is left out."""
-    parts = F.split(F.regexp_replace(side, r"(\p{L}[\p{L}\p{N}]{2,})", MARK + "$1" + MARK), MARK)
-    last = F.size(parts) - 1
-    cut = (lambda i: (i == 1) & (F.get(parts, F.lit(0)) == "")) if side == "before" else (lambda i: (i == last - 1) & (F.get(parts, last) == ""))
-    rows = F.transform(parts, lambda p, i: F.struct(
-        F.when((i % 2 == 1) & ~cut(i), F.lower(p)).alias("word"), F.length(p).alias("size"),
-        F.aggregate(F.slice(parts, F.lit(1), i), F.lit(0), lambda n, q: n + F.length(q)).alias("at")))
-    return F.filter(rows, lambda r: r.word.isNotNull())
+def _forms(text: str) -> Column:
+    """The different words of a text as they are written: runs of letters and digits with a letter."""
+    return F.filter(F.array_distinct(F.split(text, f"[^{WORD_CHAR}]+")), lambda w: (F.length(w) >= MIN_WORD) & w.rlike(r"\p{L}"))
+
 
+def _words(text: str) -> Column:
+    return F.array_distinct(F.transform(_forms(text), F.lower))
 
-def revealing_words(spans: DataFrame, docs: DataFrame, text: str = "text", min_contexts: int = MIN_CONTEXTS,
-                    disclosure: float = DISCLOSURE) -> DataFrame:
-    """row_id, doc_id, start and finish of words next to an entity that disclose it.
 
-    With N documents, of which n(e) hold the entity, n(w) the word and n(w, e) the word beside the entity,
-    a word discloses log(N n(w, e) / (n(w) n(e))) / log(N / n(e)) of it. Equal contexts count once, so
-    copies of a document are no evidence, and a pair needs ``min_contexts`` of them.
+def revealing_words(spans: DataFrame, docs: DataFrame, text: str = "text", disclosure: float = DISCLOSURE) -> DataFrame:
+    """Lower-cased words that disclose an entity.
+
+    With N documents, of which n(e) hold the entity, n(w) the word and n(w, e) both, a word
+    discloses log(N n(w, e) / (n(w) n(e))) / log(N / n(e)) of it. That is at least ``disclosure``
+    if n(w, e) / n(w) is at least (n(e) / N) ** (1 - disclosure).
+
+    A single document with the rarest of its entities often settles that. Words and entities are
+    only paired where it does not, and where all documents with any entity could be enough.
     """
+    total = spans.where("kind is null").count()
     near = spans.where("kind is not null")
-    words = near.select("row_id", "doc_id", "entity", "start", "finish", "before", F.xxhash64("before", "after").alias("context"),
-                        F.explode(F.array(F.struct(F.lit(True).alias("left"), _context_words("before").alias("words")),
-                                          F.struct(F.lit(False).alias("left"), _context_words("after").alias("words")))).alias("side"))
-    words = words.select("row_id", "doc_id", "entity", "start", "finish", "before", "context", "side.left", F.inline("side.words"))
-    pairs = (words.groupBy("entity", "word").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("row_id").alias("both"))
-             .where(F.col("contexts") >= min_contexts).checkpoint())
-    terms = pairs.select("word").distinct()
-    said = docs.select(F.explode(F.array_distinct(split_words(F.lower(F.col(text)), GAP))).alias("word"))
-    known = maybe_among(said, "word", terms).groupBy("word").agg(F.count(F.lit(1)).alias("with_word"))
-    holders = near.groupBy("entity").agg(F.count_distinct("row_id").alias("with_entity"))
-    total = spans.where("kind is null").agg(F.count(F.lit(1)).alias("n"))
-    scored = pairs.join(known, "word").join(holders, "entity").join(F.broadcast(total))
-    share = F.log(F.col("n") * F.col("both") / (F.col("with_word") * F.col("with_entity"))) / F.log(F.col("n") / F.col("with_entity"))
-    telling = scored.where((F.col("with_entity") < F.col("n")) & (share >= disclosure)).select("entity", "word")
-    begin = F.when(F.col("left"), F.col("start") - F.length("before")).otherwise(F.col("finish")) + F.col("at")
-    return words.join(telling, ["entity", "word"]).select("row_id", "doc_id", begin.alias("start"), (begin + F.col("size")).alias("finish")).distinct()
+    counts = near.groupBy("entity").agg(F.count_distinct("row_id").alias("with_entity")).where(F.col("with_entity") < total)
+    held = near.select("doc", "entity").distinct().join(counts, "entity").checkpoint()
+    rarest = held.groupBy("doc").agg(F.min("with_entity").alias("rarest"))
+    holders = maybe_among(docs.select(_document(text), F.col(text).alias("_text")), "doc", rarest).join(rarest, "doc")
+    beside = holders.select("doc", "rarest", F.explode(_words("_text")).alias("word")).checkpoint()
+    seen = beside.groupBy("word").agg(F.count(F.lit(1)).alias("beside"), F.min("rarest").alias("rarest")).checkpoint()
+    said = docs.select(F.explode(_words(text)).alias("word"))
+    known = maybe_among(said, "word", seen).groupBy("word").agg(F.count(F.lit(1)).alias("with_word"))
+
+    def enough(both: Column, with_entity: str) -> Column:
+        return both / F.col("with_word") >= F.pow(F.col(with_entity) / F.lit(max(total, 1)), F.lit(1 - disclosure))
+
+    judged = (seen.join(known, "word").where(enough(F.col("beside"), "rarest"))
+              .select("word", "with_word", enough(F.lit(1), "rarest").alias("sure")).checkpoint())
+    unsure = judged.where("not sure").select("word", "with_word")
+    pairs = maybe_among(beside.select("doc", "word"), "word", unsure).join(unsure, "word").join(held.where("with_entity > 1"), "doc")
+    both = pairs.groupBy("word", "with_word", "entity", "with_entity").agg(F.count(F.lit(1)).alias("both"))
+    return judged.where("sure").select("word").union(both.where(enough(F.col("both"), "with_entity")).select("word").distinct())
+
+
+def word_places(words: DataFrame, docs: DataFrame, text: str = "text") -> DataFrame:
+    """doc, start and finish of every place where one of the lower-cased ``words`` stands."""
+    rows = docs.select(_document(text), F.col(text).alias("_text"))
+    forms = rows.select("doc", F.explode(_forms("_text")).alias("form")).withColumn("word", F.lower("form"))
+    wanted = maybe_among(forms, "word", words).join(words, "word").groupBy("doc").agg(F.collect_set("form").alias("forms")).checkpoint()
+    # Words hold letters, marks and digits only, so they are patterns as they are.
+    pattern = F.concat(F.lit(f"(?<![{WORD_CHAR}])(?:"), F.array_join("forms", "|"), F.lit(f")(?![{WORD_CHAR}])"))
+    marked = F.regexp_replace(F.translate("_text", MARK, OTHER_MARK), pattern, F.lit(MARK + "$0" + MARK))
+    sizes = maybe_among(rows, "doc", wanted).join(wanted, "doc").select(
+        F.monotonically_increasing_id().alias("_row"), "doc", F.transform(F.split(marked, MARK), F.length).alias("sizes"))
+    found = sizes.select("_row", "doc", F.posexplode("sizes").alias("i", "size"))
+    so_far = Window.partitionBy("_row").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
+    placed = found.withColumn("finish", F.sum("size").over(so_far)).where("i % 2 = 1")
+    return placed.select("doc", (F.col("finish") - F.col("size")).alias("start"), "finish").distinct()
 
 
 def personal_spans(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -117,8 +135,13 @@ def personal_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     spans = entity_spans(docs, text).checkpoint()
-    terms = revealing_words(spans, docs, text).withColumn("kind", F.lit(len(KINDS)))
+    places = word_places(revealing_words(spans, docs, text).checkpoint(), docs, text).withColumn("kind", F.lit(len(KINDS)))
+    terms = spans.where("kind is null").select("row_id", "doc_id", "doc").join(places, "doc").drop("doc")
     both = spans.select("row_id", "doc_id", "start", "kind", "finish").unionByName(terms)
+    # Words inside an entity are marked with it.
+    before = Window.partitionBy("row_id").orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    hidden = F.max(F.when(F.col("kind") < len(KINDS), F.col("finish"))).over(before) > F.col("start")
+    both = both.withColumn("_hidden", (F.col("kind") == len(KINDS)) & hidden).where("_hidden is null or not _hidden")
     span = F.when(F.col("kind").isNotNull(), F.struct("start", "kind", "finish"))
     return both.groupBy("row_id", "doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans")).drop("row_id")
 
@@ -146,6 +169,9 @@ def personal_report(docs: DataFrame) -> DataFrame:
     def joined(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s.kind), s.start, s.finish)), ",")
 
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s.kind == kind))
+
     base = F.filter("spans", lambda s: s.kind < len(KINDS))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{name}") for k, (name, _, _) in enumerate(KINDS)]
+    counts = [count(k).cast("long").alias(f"n_{name}") for k, (name, _, _) in enumerate(KINDS)]
     return personal_spans(docs).select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))

@@ -29,6 +29,7 @@ def test_personal_data(spark):
     got = {r.doc_id: r for r in personal_report(docs).collect()}
     assert got[1].spans == "email:2:13,card:14:33" and got[1].base_sha256 == hashlib.sha256(got[1].spans.encode()).hexdigest()
     assert (got[2].n_phone, got[2].n_ip, got[3].spans, got[4].n_card) == (1, 1, "", 0)
+    assert (got[1].n_email, got[1].n_ip, got[1].n_card, got[1].n_phone) == (1, 0, 1, 0)
     hidden = docs.join(personal_spans(docs), "doc_id").where("doc_id = 1").select(redacted("text", "spans")).first()[0]
     assert hidden == "é <EMAIL> <CARD>"
 
@@ -38,7 +39,15 @@ def test_a_word_that_only_stands_beside_one_address_is_marked(spark):
     rows = [(i, f"{x} zorblax me@site.example {x}") for i, x in enumerate(("one", "two", "three", "four"))]
     rows += [(10 + i, f"nothing of note in number {i}") for i in range(40)]
     got = {r.doc_id: r.spans for r in personal_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got[0] == "term:4:11,email:12:27" and got[11] == ""
+    assert got[0] == "term:0:3,term:4:11,email:12:27,term:28:31" and got[11] == ""
+
+
+def test_telling_words_are_marked_wherever_they_stand(spark):
+    # Names and addresses are made up for the test.
+    rows = [(1, "Zorblax wrote this. " + "nothing of note " * 20 + "me@site.example"), (2, "note by ZORBLAX, nothing (zorblaxes)"), (3, None)]
+    rows += [(10 + i, f"nothing of note wrote this, number {i}") for i in range(60)]
+    got = {r.doc_id: r.spans for r in personal_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {r[0]: "" for r in rows} | {1: "term:0:7,email:340:355", 2: "term:8:15"}
 
 
 def test_languages_of_held_out_documents(spark):
