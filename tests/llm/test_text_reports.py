@@ -22,6 +22,14 @@ def test_license_places_and_labels(spark):
                    (4, 3, 1, 0, 0, "cc-by-nc", "cc-by-nc"), (5, 3, 0, -1, -1, "", "")]
 
 
+def test_only_the_best_matching_license_counts(spark):
+    kinds = {"": "cc-by", "-NonCommercial": "cc-by-nc", "-ShareAlike": "cc-by-sa", "-NonCommercial-ShareAlike": "cc-by-nc,cc-by-sa"}
+    rows = [(i, f"x. Licensed under a Creative Commons Attribution{k} 4.0 International License. All rights reserved.") for i, k in enumerate(kinds)]
+    rows += [(9, "all rights reserved " * 200), (10, "creative commons attribution " * 9)]
+    got = {r.doc_id: r.labels for r in license_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: f"{label},reserved" for i, label in enumerate(kinds.values())} | {9: "reserved", 10: ""}
+
+
 def test_personal_data(spark):
     # Addresses and numbers are made up for the test.
     rows = [(1, "é a@b.example 4111 1111 1111 1111"), (2, "call +1 (555) 010-9999 or 10.0.0.300 or 10.0.0.30"), (3, None), (4, " 1" * 5000)]
