@@ -1,7 +1,10 @@
 """Removal of lines that repeat, exactly or nearly, earlier lines of the corpus.
 
+Exact repeats are found by hash, whatever their length. Near ones are only looked for
+among lines of MIN_CHARS characters or more, as a few edits turn a short line into another.
+
 Two lines within EDITS edits of each other share one of EDITS + 1 equal parts of the
-shorter one, shifted by a few characters at most. Every distinct line is indexed by the
+shorter one, shifted by a few characters at most. Every distinct long line is indexed by the
 hashes of its own parts and probes for lines of its own length or slightly shorter ones
 with the substrings that can still match. Lines that meet are compared by edit distance,
 computed within the band that the limit leaves.
@@ -47,17 +50,18 @@ def part_keys(line: str, edits: int = EDITS) -> Column:
 def repeated_lines(docs: DataFrame, text: str = "text", edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """doc_id, line number (from 0) and hash of every line that repeats an earlier one.
 
-    Lines are in order of doc_id and number. A line repeats another if at most ``edits``
-    insertions, deletions or replacements of characters turn one into the other. Lines
-    shorter than ``min_chars`` never count, nor do rows without doc_id.
+    Lines are in order of doc_id and number. A line repeats another if they are equal or, where
+    both have at least ``min_chars`` characters, if at most ``edits`` insertions, deletions or
+    replacements of characters turn one into the other. Blank lines never count, nor do rows
+    without doc_id.
     """
     checkpoint_root(docs.sparkSession)
     lines = docs.where(F.col("doc_id").isNotNull() & F.col(text).isNotNull()).select(
         F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("n", "line"))
-    lines = lines.where(F.length("line") >= min_chars).withColumn("h", F.xxhash64("line"))
-    places = lines.select("doc_id", "n", "h", part_keys("line", edits).alias("keys"))
-    first = F.min(F.struct("doc_id", "n")).alias("first")
-    distinct = places.groupBy("h").agg(first, F.first("keys").alias("keys")).checkpoint()
+    lines = lines.where(F.col("line").rlike(r"(?U)\S")).withColumn("h", F.xxhash64("line"))
+    place = F.struct("doc_id", "n")
+    places = lines.select("h", place.alias("place"), F.when(F.length("line") >= min_chars, part_keys("line", edits)).alias("keys"))
+    distinct = places.groupBy("h").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.first("keys").alias("keys")).checkpoint()
     keys = distinct.select("h", F.posexplode("keys").alias("i", "key"))
     own, probes = keys.where(F.col("i") <= edits).select(F.col("h").alias("a"), "key"), keys.select(F.col("h").alias("b"), "key")
     # Only lines whose keys meet another line's need their text; it is compared inside the
@@ -72,9 +76,10 @@ def repeated_lines(docs: DataFrame, text: str = "text", edits: int = EDITS, min_
     right = asking.join(firsts.select(F.col("h").alias("b"), F.col("line").alias("line_b"), F.col("first").alias("first_b")), "b")
     near = left.join(right, (left.key == right.key) & (F.col("a") != F.col("b")) & (F.levenshtein("line_a", "line_b", edits) >= 0))
     later = near.select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("h")).distinct()
-    known = distinct.select("h", "first").join(later.withColumn("near", F.lit(True)), "h", "left")
-    again = lines.select("doc_id", "n", "h").join(known, "h")
-    return again.where(F.col("near") | (F.struct("doc_id", "n") != F.col("first"))).select("doc_id", "n", "h").distinct()
+    known = (distinct.select("h", "first", "last").join(later.withColumn("near", F.lit(True)), "h", "left")
+             .where(F.col("near") | (F.col("first") != F.col("last"))).select("h", "first", "near").checkpoint())
+    again = maybe_among(lines.select("doc_id", "n", "h"), "h", known).join(known, "h")
+    return again.where(F.col("near") | (place != F.col("first"))).select("doc_id", "n", "h").distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, text: str = "text", edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -89,9 +94,14 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", edits: int = EDITS,
     # Only documents that may have repeated lines are shuffled.
     rows = marked(docs.withColumn("_doc", F.col("doc_id").cast("long")), "_doc", drops)
     whole = rows.where("not _maybe").select(*docs.columns, F.lit(0).cast("long").alias("n_dropped"))
-    lines = F.split(F.col(text), "\n")
-    kept = F.filter(lines, lambda line, i: ~F.array_contains(F.col("_drops"), F.struct(i.alias("n"), F.xxhash64(line).alias("h"))))
-    kept = F.when(F.col("_drops").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
+
+    def others(lines: Column) -> Column:
+        gone = F.transform(F.filter("_drops", lambda d: F.xxhash64(F.get(lines, d.n)) == d.h), lambda d: d.n)
+        return F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda i: F.get(lines, i)), "\n")
+
+    # As an element of an array, the lines are split once for each text.
+    kept = F.get(F.transform(F.array(F.split(F.col(text), "\n")), others), F.lit(0))
+    kept = F.when(F.col("_drops").isNull(), F.col(text)).otherwise(kept)
     dropped = F.coalesce(F.size("_drops"), F.lit(0)).cast("long")
     cut = rows.where("_maybe").join(drops, "_doc", "left")
     return whole.union(cut.select(*[kept.alias(c) if c == text else F.col(c) for c in docs.columns], dropped.alias("n_dropped")))

@@ -93,10 +93,9 @@ def test_repeated_lines_equal_brute_force(spark):
     seen, expected = [], set()
     for i, text in rows:
         for n, line in enumerate(text.split("\n")):
-            if len(line) >= 30:
-                if any(edits(line, other) <= 2 for other in seen):
-                    expected.add((i, n))
-                seen.append(line)
+            if any(line == other or min(len(line), len(other)) >= 30 and edits(line, other) <= 2 for other in seen):
+                expected.add((i, n))
+            seen.append(line)
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert {(r.doc_id, r.n) for r in repeated_lines(docs).collect()} == expected
 
@@ -106,3 +105,9 @@ def test_first_copy_of_a_line_stays(spark):
     docs = spark.createDataFrame([(1, line), (2, f"{other}\n{line}"), (3, None), (4, ""), (None, line)], "doc_id long, text string")
     got = {r.doc_id: (r.text, r.n_dropped) for r in drop_repeated_lines(docs).collect()}
     assert got == {1: (line, 0), 2: (other, 1), 3: (None, 0), 4: ("", 0), None: (line, 0)}
+
+
+def test_short_lines_go_only_if_they_are_equal(spark):
+    rows = [(1, "All rights reserved.\n\n}"), (2, "a\n\nAll rights reserved.\n}\nb\n"), (3, "All rights reserved!\n \na")]
+    got = {r.doc_id: (r.text, r.n_dropped) for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("a\n\nb\n", 2), 3: ("All rights reserved!\n ", 1)}
