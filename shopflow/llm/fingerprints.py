@@ -1,7 +1,7 @@
 """Fingerprints of documents that add up from their paragraphs.
 
 Every paragraph is hashed to a wide vector and a document's fingerprint is the sum
-of its paragraphs' vectors, modulo 2**64 and 2**16. The order of paragraphs does not
+of its paragraphs' vectors, modulo 2**64 and 2**32. The order of paragraphs does not
 matter, and a paragraph is inserted or deleted by adding or subtracting its vector.
 The first lanes identify the multiset of paragraphs; the others hold small signed
 counts of its word triples, so their cosine estimates how alike two documents are.
@@ -27,7 +27,7 @@ BUCKET_STEPS = (512, 256, 128, 64, 32, 16, 8, 4, 2, 1)
 
 
 def paragraph_sums(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Strong lanes (mod 2**64) and soft lanes (mod 2**16) of every text of a block."""
+    """Strong lanes (mod 2**64) and soft lanes (mod 2**32) of every text of a block."""
     texts = len(offsets) - 1
     breaks = np.flatnonzero(data == 0x0A)
     bounds = np.unique(np.concatenate([offsets, breaks, breaks + 1]))
@@ -50,20 +50,20 @@ def paragraph_sums(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     text = np.repeat(np.searchsorted(offsets, bounds[:-1], side="right") - 1, shingles)
     lane = text * SOFT + (found >> np.uint64(56)).astype(np.int64)
     sign = (found & np.uint64(1)).astype(np.float64) * 2 - 1
-    soft = np.bincount(lane, sign, texts * SOFT).astype(np.int64).reshape(texts, SOFT).astype(np.int16)
+    soft = np.bincount(lane, sign, texts * SOFT).astype(np.int64).reshape(texts, SOFT).astype(np.int32)
     return strong, soft
 
 
 def fingerprints(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     parts = [paragraph_sums(data, offsets) for _, _, data, offsets in text_blocks(pa.array(texts, pa.large_string()))]
     if not parts:
-        return np.zeros((0, STRONG), np.uint64), np.zeros((0, SOFT), np.int16)
+        return np.zeros((0, STRONG), np.uint64), np.zeros((0, SOFT), np.int32)
     return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
 
 
 def written(strong: np.ndarray, soft: np.ndarray) -> list[str]:
     """Fingerprints as text: base64 of the little-endian lanes."""
-    return [base64.b64encode(a.astype("<u8").tobytes() + b.astype("<i2").tobytes()).decode() for a, b in zip(strong, soft, strict=True)]
+    return [base64.b64encode(a.astype("<u8").tobytes() + b.astype("<i4").tobytes()).decode() for a, b in zip(strong, soft, strict=True)]
 
 
 def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> np.ndarray:

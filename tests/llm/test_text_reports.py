@@ -5,7 +5,7 @@ import re
 
 import numpy as np
 
-from shopflow.llm.fingerprints import edit_report, fingerprints
+from shopflow.llm.fingerprints import edit_report, fingerprints, likeness
 from shopflow.llm.language_id import language_report
 from shopflow.llm.license_scan import license_report
 from shopflow.llm.metric_search import nearest_by_product, scaled_vectors
@@ -79,6 +79,11 @@ def test_fingerprints_add_up_and_edits_follow_the_next_document(spark):
     assert got[1].fingerprint == got[9].fingerprint and got[9].near_next == 1.0
 
 
+def test_half_of_a_very_repetitive_text_is_alike():
+    whole, half = fingerprints(["a b c\n" * 70_000]), fingerprints(["a b c\n" * 35_000])
+    assert likeness(whole, half)[0] > 0.99
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * (1 + i % 7), "abc"[i % 3] if i % 10 else None) for i in range(3000)] + [(9999, None, "a")]
     mix = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
