@@ -91,6 +91,23 @@ def customer_order_summary(orders_fact: DataFrame, customers: DataFrame) -> Data
         "first_order_at", "last_order_at")
 
 
+def customer_retention(orders_fact: DataFrame) -> DataFrame:
+    """Per month of first order and months since: customers who ordered again, their share and revenue.
+
+    Orders are combined per customer and month first, so the first month is then looked up
+    among at most as many rows as there are months, however many orders a customer has.
+    """
+    known = orders_fact.where(F.col("user_id").isNotNull() & F.col("order_created_at").isNotNull())
+    months = known.groupBy("user_id", utc_month("order_created_at").alias("month")).agg(F.sum("total_order_revenue").alias("revenue"))
+    joined = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
+    after = F.round(F.months_between("month", "cohort_month")).cast("long")
+    cells = joined.groupBy("cohort_month", after.alias("months_after")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("revenue").cast("decimal(38,9)").alias("revenue"))
+    sizes = cells.where("months_after = 0").select("cohort_month", F.col("customers").alias("cohort_size"))
+    return cells.join(sizes, "cohort_month").select(
+        "cohort_month", "months_after", "cohort_size", "customers", _ratio("customers", "cohort_size").alias("retention"), "revenue")
+
+
 def issue_mix_by_type(support_issues: DataFrame) -> DataFrame:
     """Issue counts per issue type and root cause with negative, risk, priority, review counts."""
     return support_issues.groupBy("issue_type", "root_cause").agg(

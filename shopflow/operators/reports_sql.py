@@ -58,6 +58,17 @@ FROM (SELECT user_id, CAST(count(DISTINCT order_id) AS BIGINT) AS orders,
 LEFT JOIN (SELECT user_id, min(country) AS country, min(traffic_source) AS traffic_source
            FROM stg_users GROUP BY user_id) c ON o.user_id = c.user_id""")
 
+CUSTOMER_RETENTION_SQL = with_ctes(*SALES_CTES, ORDER_REVENUE_CTE, """orders AS (
+  SELECT user_id, CAST(date_trunc('month', timezone('UTC', order_created_at)) AS DATE) AS month, total_order_revenue
+  FROM order_revenue WHERE user_id IS NOT NULL AND order_created_at IS NOT NULL)""", """cohorts AS (
+  SELECT user_id, min(month) AS cohort_month FROM orders GROUP BY 1)""", body="""
+SELECT c.cohort_month, date_diff('month', c.cohort_month, o.month) AS months_after,
+       any_value(s.cohort_size) AS cohort_size, count(DISTINCT o.user_id) AS customers,
+       count(DISTINCT o.user_id) / any_value(s.cohort_size) AS retention, sum(o.total_order_revenue) AS revenue
+FROM orders o JOIN cohorts c ON o.user_id = c.user_id
+JOIN (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY 1) s ON s.cohort_month = c.cohort_month
+GROUP BY 1, 2""")
+
 EXTRACTION_RUN_SUMMARY_SQL = with_ctes(ATTEMPTS_TYPED_CTE, body="""
 SELECT run_id, min(extraction_model) AS extraction_model, CAST(count(*) AS BIGINT) AS attempts,
        CAST(count_if(extraction_status = 'success') AS BIGINT) AS successes,

@@ -13,13 +13,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.operators import approx, quality, reports, tickets
+from shopflow.operators import approx, baskets, quality, reports, support_desk, tickets
 from shopflow.operators import extraction as X
 from shopflow.plans import jobs
 from shopflow.plans.models import RawTables
 from shopflow.plans.workspace import new_work_dir
 from shopflow.sources import raw as raw_io
-from shopflow.sources.schemas import MART_SOURCES, RAW_SCHEMAS
+from shopflow.sources.schemas import MART_SOURCES
 from shopflow.sources.sinks import (
     attempt_log_append,
     attempt_log_create,
@@ -137,6 +137,29 @@ def run_customer_order_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.customer_order_summary(m.fct_orders, m.dim_customer)
 
 
+def run_customer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.customer_retention(RawTables(spark, base_dir).fct_orders)
+
+
+def run_products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    return baskets.products_bought_together(RawTables(spark, base_dir).raw("raw_order_items"))
+
+
+def run_support_handling_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = RawTables(spark, base_dir)
+    return support_desk.support_handling_times(m.stg_support_tickets, m.raw("ticket_status_changes"), m.stg_ticket_extractions)
+
+
+def run_ticket_resolution_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = RawTables(spark, base_dir)
+    return support_desk.ticket_resolution_times(m.stg_support_tickets, m.stg_ticket_extractions)
+
+
+def run_complaints_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = RawTables(spark, base_dir)
+    return support_desk.complaints_by_product(m.product_performance, m.stg_order_items, m.stg_support_tickets, m.stg_ticket_extractions)
+
+
 def run_issue_mix_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.issue_mix_by_type(RawTables(spark, base_dir).fct_support_issues)
 
@@ -219,7 +242,7 @@ def run_status_value_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     m = RawTables(spark, base_dir)
-    return quality.null_profile({n: m.raw(n) for n in RAW_SCHEMAS})
+    return quality.null_profile({n: m.raw(n) for n in quality.FIRST_COLUMNS})
 
 
 def run_load_raw_tables(spark: SparkSession, base_dir: str) -> DataFrame:

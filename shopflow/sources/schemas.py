@@ -65,6 +65,9 @@ MODEL_REPLIES = _schema(
     ("run_id", S), ("ticket_id", S), ("reply", S), ("error", S), ("replied_at", TS),
 )
 
+# The support desk's log: one row each time a ticket's status was set.
+TICKET_STATUS_CHANGES = _schema(("change_id", L), ("ticket_id", S), ("status", S), ("changed_at", TS))
+
 RAW_SCHEMAS: dict[str, StructType] = {
     "raw_users": RAW_USERS,
     "raw_products": RAW_PRODUCTS,
@@ -73,6 +76,7 @@ RAW_SCHEMAS: dict[str, StructType] = {
     "support_tickets": SUPPORT_TICKETS,
     "extraction_attempts": EXTRACTION_ATTEMPTS,
     "model_replies": MODEL_REPLIES,
+    "ticket_status_changes": TICKET_STATUS_CHANGES,
 }
 
 # The six tables the marts are built from, in load order.

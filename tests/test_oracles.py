@@ -2,7 +2,7 @@
 
 import pytest
 
-from shopflow.operators import reports_sql, sales_sql, staging_sql
+from shopflow.operators import baskets, reports_sql, sales_sql, staging_sql, support_desk_sql
 from shopflow.plans import runs
 from tests.compare import assert_same, duck
 
@@ -37,6 +37,11 @@ CASES = [
     (runs.run_require_not_null_orders, reports_sql.REQUIRE_NOT_NULL_ORDERS_SQL),
     (runs.run_pending_tickets, reports_sql.PENDING_TICKETS_SQL),
     (runs.run_ticket_before_order, reports_sql.TICKET_BEFORE_ORDER_SQL),
+    (runs.run_customer_retention, reports_sql.CUSTOMER_RETENTION_SQL),
+    (runs.run_products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (runs.run_support_handling_times, support_desk_sql.SUPPORT_HANDLING_TIMES_SQL),
+    (runs.run_ticket_resolution_times, support_desk_sql.TICKET_RESOLUTION_TIMES_SQL),
+    (runs.run_complaints_by_product, support_desk_sql.COMPLAINTS_BY_PRODUCT_SQL),
     (runs.run_multi_user_orders, reports_sql.MULTI_USER_ORDERS_SQL),
 ]
 
