@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Iterator, Protocol
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.deploy import ship_to_workers
@@ -118,6 +118,32 @@ class _ChatClient:
         return payload["choices"][0]["message"]["content"]
 
 
+class StoredReplies:
+    """A model whose answers are stored rows: a ticket's i-th call gets its i-th reply.
+
+    ``replies`` has run_id, ticket_id, reply, error and replied_at. A ticket's replies are
+    ordered by time, then run, reply and error, NULL first. A call beyond the last one
+    fails. Calls are answered by a join, so no reply passes through Spark's driver.
+    """
+
+    name = "stored-replies"
+
+    def __init__(self, replies: DataFrame):
+        order = Window.partitionBy("ticket_id").orderBy("replied_at", "run_id", "reply", "error")
+        self.replies = replies.select("ticket_id", "reply", "error", F.row_number().over(order).alias("attempt"))
+
+    def answers(self, calls: DataFrame) -> DataFrame:
+        """ticket_id, reply, error and time of every call; without ``attempt`` it is the first one."""
+        calls = calls.select("ticket_id", F.col("attempt") if "attempt" in calls.columns else F.lit(1).alias("attempt"))
+        found = calls.join(self.replies.withColumn("_stored", F.lit(True)), ["ticket_id", "attempt"], "left")
+        error = F.when(F.col("_stored").isNull(), F.concat(F.lit("no stored reply for call "), "attempt")).otherwise(F.col("error"))
+        return found.select("ticket_id", "reply", error.alias("error"), F.current_timestamp().alias("replied_at"))
+
+    def unused(self, calls: DataFrame) -> DataFrame:
+        """Those of ``calls`` that have a stored reply."""
+        return calls.join(self.replies.select("ticket_id", "attempt"), ["ticket_id", "attempt"], "left_semi")
+
+
 def pending_tickets(tickets: DataFrame, log: DataFrame) -> DataFrame:
     """Raw tickets with text and no logged attempt whose status is exactly 'success'.
 
@@ -167,7 +193,7 @@ def _call_partition(backend: ModelBackend, text_col: str, in_flight: int):
     return run
 
 
-def classify_tickets(tickets: DataFrame, backend: ModelBackend,
+def classify_tickets(tickets: DataFrame, backend: ModelBackend | StoredReplies,
                      text_col: str = "ticket_description",
                      partitions: int | None = None, in_flight: int = 1) -> DataFrame:
     """One model call per ticket; returns ticket_id, reply, error and the reply time.
@@ -176,8 +202,10 @@ def classify_tickets(tickets: DataFrame, backend: ModelBackend,
     tickets are dealt to ``partitions`` tasks by number (by default twice the cores), each with
     up to ``in_flight`` calls at a time; more than one needs a client that allows it. The
     plan is lazy: write the result once (``stage_replies``) before using it twice, or every
-    action calls the model again.
+    action calls the model again. ``StoredReplies`` answers all calls by one join instead.
     """
+    if isinstance(backend, StoredReplies):
+        return backend.answers(tickets)
     ship_to_workers(tickets.sparkSession)
     partitions = partitions or 2 * tickets.sparkSession.sparkContext.defaultParallelism
     calls = tickets.select("ticket_id", text_col).repartition(partitions).mapInPandas(

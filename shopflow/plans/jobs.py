@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators import extraction as X
+from shopflow.operators import ticket_classifier
+from shopflow.operators.tickets import derive_support_tickets
 from shopflow.plans.models import RawTables
+from shopflow.plans.views import STAGING, publish_staging_view
 from shopflow.plans.workspace import new_work_dir
 from shopflow.sources.sinks import (
     attempt_log_append,
     attempt_log_create,
     read_attempt_log,
     sink_replace_table,
-    sink_view,
 )
 
 
@@ -84,48 +86,71 @@ def extract_until_drained(spark: SparkSession, tickets: DataFrame, log_location:
                .select("iteration", "appended", "successes", "failures"))
 
 
-STAGING_VIEWS = ("stg_orders", "stg_order_items", "stg_products", "stg_users",
-                 "stg_support_tickets", "stg_ticket_extractions")
-
-
 def publish_staging_views(spark: SparkSession, models: RawTables) -> DataFrame:
     """Publish the six staging models as named views and report each view's row count.
 
     Views store no rows: a read after the raw table changes reflects the change.
     Counts come from reading each view by name through SQL, in one job.
     """
-    for name in STAGING_VIEWS:
-        sink_view(getattr(models, name), name)
-    counts = [spark.sql(f"SELECT '{n}' AS view_name, count(*) AS row_count FROM {n}")
-              for n in STAGING_VIEWS]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out.select("view_name", F.col("row_count").cast("long").alias("row_count"))
+    for name in STAGING:
+        publish_staging_view(spark, models, name)
+    return spark.sql(" UNION ALL ".join(f"SELECT '{n}' AS view_name, count(*) AS row_count FROM {n}" for n in STAGING))
 
 
 MARTS = ("dim_customer", "dim_product", "fct_orders", "fct_returns", "fct_support_issues")
 
 
-def build_marts(spark: SparkSession, models: RawTables, target_dir: str) -> DataFrame:
-    """Refresh the five marts from one snapshot of the raw tables; report rows per mart.
+def write_marts(spark: SparkSession, models: RawTables, target_dir: str, database: str | None = None) -> dict[str, DataFrame]:
+    """Replace the five mart tables from one snapshot of the raw tables and return them.
 
-    Staging views are published first. The enriched items and the order revenue
-    feed several marts, so each is written once as Parquet to the shared folder before the marts
-    are written in overwrite mode. Any failed write fails the job.
+    The enriched items and the order revenue feed several marts, so each is written once as
+    Parquet to the shared folder before the marts are written in overwrite mode. Any failed
+    write fails the job.
     """
-    publish_staging_views(spark, models)
     work = new_work_dir(spark, "marts")
     for name in ("enriched", "order_revenue", "stg_ticket_extractions"):
         getattr(models, name).write.parquet(f"{work}/{name}")
         setattr(models, name, spark.read.parquet(f"{work}/{name}"))
     models.ticket_order_revenue = models.order_revenue
-    written = []
-    for name in MARTS:
-        table = sink_replace_table(getattr(models, name), name, os.path.join(target_dir, name))
-        written.append(table.select(F.lit(name).alias("mart"),
-                                    F.count(F.lit(1)).cast("long").alias("row_count")))
+    return {name: sink_replace_table(getattr(models, name), f"{database}.{name}" if database else name, os.path.join(target_dir, name))
+            for name in MARTS}
+
+
+def build_marts(spark: SparkSession, models: RawTables, target_dir: str) -> DataFrame:
+    """Publish the staging views, refresh the five marts and report the rows written per mart."""
+    publish_staging_views(spark, models)
+    written = [table.select(F.lit(name).alias("mart"), F.count(F.lit(1)).cast("long").alias("row_count"))
+               for name, table in write_marts(spark, models, target_dir).items()]
     out = written[0]
     for w in written[1:]:
         out = out.unionByName(w)
     return out
+
+
+def orders_to_support_issues(spark: SparkSession, base_dir: str, work_dir: str, backend: X.ModelBackend) -> DataFrame:
+    """Derive tickets from the orders, classify them all, and build the marts from both.
+
+    Each stage reads what the one before it wrote: the replaced ticket table, the attempt log
+    that starts empty with it, and the mart tables. Returns the support issue fact.
+    """
+    raw = RawTables(spark, base_dir)
+    derived = derive_support_tickets(raw.raw("raw_orders"), raw.raw("raw_order_items"), raw.raw("raw_products"), limit=None)
+    tickets = os.path.join(work_dir, "raw_support_tickets")
+    log = os.path.join(work_dir, "attempt_log")
+    extract_incremental(spark, sink_replace_table(derived, "raw_support_tickets", tickets), log, backend, work_dir, limit=None)
+    build_marts(spark, RawTables(spark, base_dir, {"support_tickets": tickets, "extraction_attempts": log}), work_dir)
+    return spark.table("fct_support_issues")
+
+
+def distil_ticket_classifier(spark: SparkSession, tickets: DataFrame, log: DataFrame, labels: DataFrame, location: str) -> DataFrame:
+    """Learn a classifier from the tickets with a logged success and label all pending ones with it.
+
+    ``labels`` has the issue_type of each ticket_id to learn from. The classifier and its
+    accuracy stay under ``location``. Without tickets to learn from the result is empty.
+    """
+    done = log.where(F.col("status") == "success").select("ticket_id")
+    known = tickets.select("ticket_id", "ticket_text").dropDuplicates(["ticket_id"]).join(done, "ticket_id", "left_semi")
+    ticket_classifier.train(known.join(labels.select("ticket_id", "issue_type"), "ticket_id"), location)
+    if known.where(F.col("ticket_text").isNotNull()).isEmpty():
+        return spark.createDataFrame([], "ticket_id string, issue_type string, probability double")
+    return ticket_classifier.predict(X.pending_tickets(tickets, log), location)

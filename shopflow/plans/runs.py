@@ -13,10 +13,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.operators import approx, baskets, quality, reports, support_desk, tickets
+from shopflow.operators import approx, baskets, mart_tests, quality, reports, support_desk, tickets
 from shopflow.operators import extraction as X
 from shopflow.plans import jobs
 from shopflow.plans.models import RawTables
+from shopflow.plans.views import publish_staging_view
+from shopflow.plans.warehouse import build_layered_warehouse
 from shopflow.plans.workspace import new_work_dir
 from shopflow.sources import raw as raw_io
 from shopflow.sources.schemas import MART_SOURCES
@@ -25,7 +27,6 @@ from shopflow.sources.sinks import (
     attempt_log_create,
     read_attempt_log,
     sink_replace_table,
-    sink_view,
 )
 from shopflow.streaming import jobs as streams
 
@@ -40,23 +41,23 @@ def _replace(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 # ---- staging -------------------------------------------------------------------
 
 def run_stg_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sink_view(RawTables(spark, base_dir).stg_orders, "stg_orders")
+    return publish_staging_view(spark, RawTables(spark, base_dir), "stg_orders")
 
 
 def run_stg_order_items(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sink_view(RawTables(spark, base_dir).stg_order_items, "stg_order_items")
+    return publish_staging_view(spark, RawTables(spark, base_dir), "stg_order_items")
 
 
 def run_stg_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sink_view(RawTables(spark, base_dir).stg_products, "stg_products")
+    return publish_staging_view(spark, RawTables(spark, base_dir), "stg_products")
 
 
 def run_stg_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sink_view(RawTables(spark, base_dir).stg_users, "stg_users")
+    return publish_staging_view(spark, RawTables(spark, base_dir), "stg_users")
 
 
 def run_stg_support_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sink_view(RawTables(spark, base_dir).stg_support_tickets, "stg_support_tickets")
+    return publish_staging_view(spark, RawTables(spark, base_dir), "stg_support_tickets")
 
 
 def run_attempts_typed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def run_attempts_successful(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_stg_ticket_extractions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sink_view(RawTables(spark, base_dir).stg_ticket_extractions, "stg_ticket_extractions")
+    return publish_staging_view(spark, RawTables(spark, base_dir), "stg_ticket_extractions")
 
 
 # ---- intermediate models and marts -----------------------------------------------
@@ -382,6 +383,19 @@ def run_extract_incremental_uncapped(spark: SparkSession, base_dir: str) -> Data
     return run_extract_incremental(spark, base_dir, limit=None)
 
 
+def run_model_backend_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Classify every pending ticket once, with the stored replies as the model's answers."""
+    return run_extract_incremental(spark, base_dir, X.StoredReplies(RawTables(spark, base_dir).raw("model_replies")), limit=None)
+
+
+def run_distil_ticket_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pending tickets labelled by a classifier that learnt the offline rules' issue types."""
+    m = RawTables(spark, base_dir)
+    tickets = m.raw("support_tickets")
+    return jobs.distil_ticket_classifier(spark, tickets, m.raw("extraction_attempts"), X.classify_tickets_offline(tickets),
+                                         new_work_dir(spark, "classifier"))
+
+
 def run_extract_until_drained(spark: SparkSession, base_dir: str) -> DataFrame:
     work = new_work_dir(spark, "drain")
     log = _working_log(spark, base_dir, work)
@@ -405,6 +419,16 @@ def run_extract_microbatches(spark: SparkSession, base_dir: str) -> DataFrame:
     return streams.stream_appended_rows(spark, log, prefix)
 
 
+def run_stream_model_classification(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Classify the ticket stream with the stored replies as the model's answers, retrying failures."""
+    work = new_work_dir(spark, "stream-model")
+    log = _working_log(spark, base_dir, work)
+    replies = X.StoredReplies(RawTables(spark, base_dir).raw("model_replies"))
+    stream = raw_io.stream_source(spark, base_dir, "support_tickets")
+    prefix = streams.classify_with_retries(spark, stream, log, replies, os.path.join(work, "checkpoint"), os.path.join(work, "calls"))
+    return streams.numbered_attempts(spark, log, prefix)
+
+
 # ---- jobs ----------------------------------------------------------------------------------
 
 def run_build_marts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -412,6 +436,19 @@ def run_build_marts(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.build_marts(spark, RawTables(spark, base_dir), work)
 
 
+def run_test_marts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the marts and run their tests."""
+    return mart_tests.run_tests(jobs.write_marts(spark, RawTables(spark, base_dir), new_work_dir(spark, "tested-marts")))
+
+
+def run_build_layered_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
+    return build_layered_warehouse(spark, RawTables(spark, base_dir), new_work_dir(spark, "warehouse"))
+
+
+def run_orders_to_support_issues(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.orders_to_support_issues(spark, base_dir, new_work_dir(spark, "issues"), X.OfflineRulesBackend())
+
+
 def run_publish_staging_views(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.publish_staging_views(spark, RawTables(spark, base_dir))
 

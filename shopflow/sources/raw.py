@@ -9,6 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shopflow.sources.schemas import RAW_SCHEMAS
 
@@ -18,20 +19,21 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def read_location(spark: SparkSession, location: str) -> DataFrame:
-    """A table by its path, or by its catalog name if there is no slash in it."""
-    return spark.read.parquet(location) if "/" in location else spark.table(location)
-
-
 def source_scan(spark: SparkSession, base_dir: str, name: str, location: str | None = None,
                 allow_missing: bool = False) -> DataFrame:
     """Read one raw table with its declared columns and types.
 
-    A missing column raises, since a model over NULLs would be silently wrong. With
-    ``allow_missing`` it comes back as NULLs of its type; ``missing_columns`` names it.
+    ``location`` is a path, or a catalog name if there is no slash in it. Files are read with the
+    declared schema. A missing column raises, since a model over NULLs would be silently
+    wrong. With ``allow_missing`` it comes back as NULLs of its type; ``missing_columns`` names it.
     """
     fields = RAW_SCHEMAS[name].fields
-    df = read_location(spark, location or table_path(base_dir, name))
+    location = location or table_path(base_dir, name)
+    if "/" in location:
+        present = set(spark.read.parquet(location).columns)
+        df = spark.read.schema(StructType([f for f in fields if f.name in present])).parquet(location)
+    else:
+        df = spark.table(location)
     missing = [f.name for f in fields if f.name not in df.columns]
     if missing and not allow_missing:
         raise ValueError(f"{name} lacks the columns {', '.join(missing)}")

@@ -1,4 +1,4 @@
-"""Sinks: replaced tables, views, and the partitioned append-only attempt log."""
+"""Sinks: replaced tables and the partitioned append-only attempt log."""
 
 from __future__ import annotations
 
@@ -23,12 +23,6 @@ def sink_replace_table(df: DataFrame, name: str, location: str | None = None) ->
     return df.sparkSession.table(name)
 
 
-def sink_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish ``df`` as a named view for SQL users; no rows are stored."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
-
-
 FILES_PER_DAY = 8
 
 

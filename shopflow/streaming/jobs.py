@@ -88,6 +88,56 @@ def stream_appended_rows(spark: SparkSession, log_location: str, prefix: str) ->
         "extracted_at")
 
 
+def classify_with_retries(spark: SparkSession, ticket_stream: DataFrame, log_location: str, backend: X.ModelBackend | X.StoredReplies,
+                          checkpoint: str, work_dir: str, run_prefix: str | None = None, max_attempts: int = 3) -> str:
+    """Classify arriving tickets with a model that can fail, logging every attempt as it happens.
+
+    A ticket is called until it succeeds, at most ``max_attempts`` times; with stored replies, while
+    some are unused. Only tickets that were pending before this stream began are called. The log is
+    the state: run ids are ``<prefix>-<batch>-<attempt>``, so a ticket that arrives again, or a batch
+    that is replayed after a crash, goes on after the attempts already logged. A failed call is a
+    row of the log; a failed write ends the stream. Restart with the prefix that is returned.
+    """
+    attempt_log_create(spark, log_location)
+    prefix = run_prefix or f"stream-{uuid.uuid4().hex[:12]}"
+    own = F.col("run_id").startswith(prefix + "-")
+
+    def allowed(calls: DataFrame) -> DataFrame:
+        if isinstance(backend, X.StoredReplies):
+            return calls.where("attempt = 1").unionByName(backend.unused(calls.where("attempt > 1")).select(*calls.columns))
+        return calls.where(F.col("attempt") <= max_attempts)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        log = read_attempt_log(spark, log_location)
+        made = log.where(own).groupBy("ticket_id").agg(F.count(F.lit(1)).alias("made"), F.bool_or(F.col("status") == "success").alias("done"))
+        calls = X.pending_tickets(batch, log.where(~own)).join(made, "ticket_id", "left").where("done is null or not done")
+        calls = calls.select("ticket_id", "ticket_description", (F.coalesce("made", F.lit(0)) + 1).cast("int").alias("attempt"))
+        folder = os.path.join(work_dir, f"{prefix}-{batch_id:06d}-{uuid.uuid4().hex[:8]}")
+        turn = 0
+        while True:
+            turn += 1
+            allowed(calls).write.parquet(f"{folder}/calls-{turn}")
+            calls = spark.read.parquet(f"{folder}/calls-{turn}")
+            if calls.isEmpty():
+                return
+            replies = X.stage_replies(X.classify_tickets(calls, backend), f"{folder}/replies-{turn}")
+            run_id = F.format_string(f"{prefix}-{batch_id:06d}-%04d", "attempt")
+            replies = replies.join(calls.select("ticket_id", run_id.alias("run_id")), "ticket_id")
+            records = X.attempt_records(X.validate_extractions(replies), backend.name)
+            attempt_log_append(records, log_location)
+            failed = records.where("status = 'failed'").select("ticket_id")
+            calls = calls.join(failed, "ticket_id", "left_semi").withColumn("attempt", F.col("attempt") + 1)
+
+    _run(ticket_stream.writeStream.foreachBatch(process), checkpoint)
+    return prefix
+
+
+def numbered_attempts(spark: SparkSession, log_location: str, prefix: str) -> DataFrame:
+    """The attempts that ``classify_with_retries`` logged, numbered per ticket from 1."""
+    log = read_attempt_log(spark, log_location).where(F.col("run_id").startswith(prefix + "-"))
+    return log.select("ticket_id", F.substring_index("run_id", "-", -1).cast("long").alias("attempt"), "status", *X.REPLY_FIELDS)
+
+
 # ---- per-order revenue as items arrive ----------------------------------------------
 
 def stream_order_revenue(spark: SparkSession, item_stream: DataFrame, orders: DataFrame,
