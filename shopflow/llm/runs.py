@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from shopflow.llm import (
     bpe_codec,
     fingerprints,
+    importance_sample,
     jaccard_join,
     language_id,
     license_scan,
     line_dedup,
     metric_search,
     personal_data,
+    simhash,
     source_mix,
     token_counts,
 )
@@ -70,3 +72,11 @@ def run_mix_sources(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_personal_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return personal_data.personal_report(_table(spark, base_dir, "documents"))
+
+
+def run_fingerprint_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    return simhash.simhash_groups(_table(spark, base_dir, "documents"))
+
+
+def run_resembling_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    return importance_sample.resembling_sample(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
