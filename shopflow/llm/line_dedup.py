@@ -8,11 +8,14 @@ shorter one, shifted by a few characters at most. Every distinct long line is in
 hashes of its own parts and probes for lines of its own length or slightly shorter ones
 with the substrings that can still match. Lines that meet are compared by edit distance,
 computed within the band that the limit leaves.
+
+Very many lines can share a part, such as an indent or a set phrase. These are not compared with each other for it, but cut
+into more parts, of which near lines share all but EDITS. So it is enough to index each line by its EDITS + 1 rarest ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.llm.bitmaps import marked, maybe_among
@@ -22,16 +25,19 @@ EDITS = 2
 MIN_CHARS = 30
 
 
-def _part(length: Column, number: int, edits: int) -> tuple[Column, Column]:
-    """Start (from 0) and length of one of ``edits`` + 1 parts; the last ones are longer if need be."""
-    parts = edits + 1
+#: More lines than this with the same part are told apart by their rarest ones of FINE_PARTS.
+CROWD, FINE_PARTS = 64, 6
+
+
+def _part(length: Column, number: int, parts: int) -> tuple[Column, Column]:
+    """Start (from 0) and length of one of ``parts`` parts; the last ones are longer if need be."""
     short = F.floor(length / parts).cast("int")
     long_ones = length % parts
     return short * number + F.greatest(F.lit(0), F.lit(number - parts) + long_ones), short + (F.lit(number) >= F.lit(parts) - long_ones).cast("int")
 
 
-def _key(line: str, length: Column, number: int, edits: int, shift: int = 0) -> Column:
-    start, size = _part(length, number, edits)
+def _key(line: str, length: Column, number: int, parts: int, shift: int = 0) -> Column:
+    start, size = _part(length, number, parts)
     return F.xxhash64(F.lit(number), length, F.substring(F.col(line), start + 1 + shift, size))
 
 
@@ -44,7 +50,36 @@ def part_keys(line: str, edits: int = EDITS) -> Column:
     own = [(0, i, 0) for i in range(edits + 1)]
     others = [(less, i, shift) for less in range(edits + 1) for i in range(edits + 1)
               for shift in range(max(-i, less - (edits - i)), min(i, less + (edits - i)) + 1) if (less, shift) != (0, 0)]
-    return F.array(*[_key(line, F.length(line) - less, i, edits, shift) for less, i, shift in own + others])
+    return F.array(*[_key(line, F.length(line) - less, i, edits + 1, shift) for less, i, shift in own + others])
+
+
+def _later(index: DataFrame, probes: DataFrame, edits: int) -> DataFrame:
+    """``h`` of the lines near an earlier one that shares a key; the search for a line ends with the first one found.
+
+    Both tables have key, h, line and first, the place where the line first stands.
+    """
+    other = [F.col(c).alias(f"other_{c}") for c in ("h", "line", "first")]
+    near = (F.col("other_first") < F.col("first")) & (F.levenshtein("line", "other_line", edits) >= 0)
+
+    def found(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+        return rows.join(earlier.select(F.col("key").alias("other_key"), *other), (F.col("key") == F.col("other_key")) & near, "left_semi").select("h")
+    return found(probes, index).union(found(index, probes))
+
+
+def _later_in_crowds(lines: DataFrame, edits: int) -> DataFrame:
+    """``h`` of the lines near an earlier one, for lines (h, line, first) of which very many share a part."""
+    length = F.length("line")
+    own = F.array(*[_key("line", length, i, FINE_PARTS) for i in range(FINE_PARTS)])
+    parts = lines.select("h", F.explode(own).alias("key"))
+    common = parts.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    rank = F.row_number().over(Window.partitionBy("h").orderBy("n", "key"))
+    rarest = parts.join(common, "key").withColumn("r", rank).where(F.col("r") <= edits + 1).select("h", "key")
+    shifts = [(less, i, shift) for less in range(edits + 1) for i in range(FINE_PARTS)
+              for shift in range(-edits, edits + 1) if abs(shift) + abs(less - shift) <= edits]
+    probes = lines.select("h", "line", "first", F.explode(F.array_distinct(F.array(*[_key("line", length - less, i, FINE_PARTS, shift) for less, i, shift in shifts]))).alias("key"))
+    index = rarest.join(lines, "h").checkpoint()
+    shared = maybe_among(probes, "key", index)
+    return _later(index, shared, edits)
 
 
 def repeated_lines(docs: DataFrame, text: str = "text", edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -63,19 +98,18 @@ def repeated_lines(docs: DataFrame, text: str = "text", edits: int = EDITS, min_
     places = lines.select("h", place.alias("place"), F.when(F.length("line") >= min_chars, part_keys("line", edits)).alias("keys"))
     distinct = places.groupBy("h").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.first("keys").alias("keys")).checkpoint()
     keys = distinct.select("h", F.posexplode("keys").alias("i", "key"))
-    own, probes = keys.where(F.col("i") <= edits).select(F.col("h").alias("a"), "key"), keys.select(F.col("h").alias("b"), "key")
-    # Only lines whose keys meet another line's need their text; it is compared inside the
-    # join, so pairs that share a part but are not near are never written out.
-    met = own.join(probes, (own.key == probes.key) & (own.a != probes.b), "left_semi").checkpoint()
-    shared = met.select("key").distinct()
-    asking = probes.join(shared, "key", "left_semi").checkpoint()
-    wanted = met.select(F.col("a").alias("h")).union(asking.select(F.col("b").alias("h"))).distinct()
+    own = keys.where(F.col("i") <= edits).select("h", "key", F.lit(True).alias("own"))
+    # Most substrings are nobody's part; they go before anything is shuffled.
+    asking = own.union(maybe_among(keys.where(F.col("i") > edits).select("h", "key", F.lit(False).alias("own")), "key", own))
+    shared = asking.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("h").alias("a"), F.max("h").alias("b"), F.bool_or("own").alias("own"))
+    shared = shared.where("own and a != b").select("key", "n").checkpoint()
+    met = maybe_among(asking, "key", shared).join(shared, "key").checkpoint()
+    # Only lines that share a part need their text.
+    wanted = met.groupBy("h").agg((F.max("n") > CROWD).alias("crowded")).checkpoint()
     texts = maybe_among(lines.select("h", "line"), "h", wanted).dropDuplicates(["h"])
-    firsts = texts.join(distinct.select("h", "first"), "h").join(wanted, "h", "left_semi").checkpoint()
-    left = met.join(firsts.select(F.col("h").alias("a"), F.col("line").alias("line_a"), F.col("first").alias("first_a")), "a")
-    right = asking.join(firsts.select(F.col("h").alias("b"), F.col("line").alias("line_b"), F.col("first").alias("first_b")), "b")
-    near = left.join(right, (left.key == right.key) & (F.col("a") != F.col("b")) & (F.levenshtein("line_a", "line_b", edits) >= 0))
-    later = near.select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("h")).distinct()
+    texts = texts.join(wanted, "h").join(distinct.select("h", "first"), "h").checkpoint()
+    few = met.where(F.col("n") <= CROWD).select("h", "key", "own").join(texts.drop("crowded"), "h")
+    later = _later(few.where("own"), few, edits).union(_later_in_crowds(texts.where("crowded").drop("crowded"), edits)).distinct()
     known = (distinct.select("h", "first", "last").join(later.withColumn("near", F.lit(True)), "h", "left")
              .where(F.col("near") | (F.col("first") != F.col("last"))).select("h", "first", "near").checkpoint())
     again = maybe_among(lines.select("doc_id", "n", "h"), "h", known).join(known, "h")

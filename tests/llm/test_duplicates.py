@@ -100,6 +100,23 @@ def test_repeated_lines_equal_brute_force(spark):
     assert {(r.doc_id, r.n) for r in repeated_lines(docs).collect()} == expected
 
 
+def test_near_lines_among_many_that_share_a_part_equal_brute_force(spark):
+    pick, lines = random.Random(9), []
+    for i in range(300):
+        kind = i % 3
+        body = "".join(pick.choice("abcdefgh") for _ in range(12)) if kind < 2 else "one of a family of near lines"
+        line = list((" " * 30, "Order shipped on day ", "")[kind] + body)
+        lines.append("".join(line))
+        if i % 5 == 0 or kind == 2:
+            for _ in range(pick.choice([1, 2, 3])):
+                k = pick.randrange(len(line))
+                line[k:k + 1] = pick.choice([["x"], [], ["y", line[k]]])
+            lines.append("".join(line))
+    expected = {i for i, line in enumerate(lines) if any(line == o or min(len(line), len(o)) >= 30 and abs(len(line) - len(o)) <= 2 and edits(line, o) <= 2 for o in lines[:i])}
+    got = repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    assert {r.doc_id for r in got.collect()} == expected
+
+
 def test_first_copy_of_a_line_stays(spark):
     line, other = "this passage stands in two documents", "while this one stands in only one of them"
     docs = spark.createDataFrame([(1, line), (2, f"{other}\n{line}"), (3, None), (4, ""), (None, line)], "doc_id long, text string")
