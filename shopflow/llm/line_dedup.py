@@ -76,10 +76,10 @@ def _later_in_crowds(lines: DataFrame, edits: int) -> DataFrame:
     rarest = parts.join(common, "key").withColumn("r", rank).where(F.col("r") <= edits + 1).select("h", "key")
     shifts = [(less, i, shift) for less in range(edits + 1) for i in range(FINE_PARTS)
               for shift in range(-edits, edits + 1) if abs(shift) + abs(less - shift) <= edits]
-    probes = lines.select("h", "line", "first", F.explode(F.array_distinct(F.array(*[_key("line", length - less, i, FINE_PARTS, shift) for less, i, shift in shifts]))).alias("key"))
-    index = rarest.join(lines, "h").checkpoint()
-    shared = maybe_among(probes, "key", index)
-    return _later(index, shared, edits)
+    probes = lines.select("h", F.explode(F.array_distinct(F.array(*[_key("line", length - less, i, FINE_PARTS, shift) for less, i, shift in shifts]))).alias("key"))
+    index = rarest.checkpoint()
+    met = probes.join(index.groupBy("key").agg(F.min("h").alias("a"), F.max("h").alias("b")), "key").where("h != a or h != b").select("h", "key")
+    return _later(index.join(lines, "h").checkpoint(), met.join(lines, "h").checkpoint(), edits)
 
 
 def repeated_lines(docs: DataFrame, text: str = "text", edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -100,7 +100,7 @@ def repeated_lines(docs: DataFrame, text: str = "text", edits: int = EDITS, min_
     keys = distinct.select("h", F.posexplode("keys").alias("i", "key"))
     own = keys.where(F.col("i") <= edits).select("h", "key", F.lit(True).alias("own"))
     # Most substrings are nobody's part; they go before anything is shuffled.
-    asking = own.union(maybe_among(keys.where(F.col("i") > edits).select("h", "key", F.lit(False).alias("own")), "key", own))
+    asking = own.union(maybe_among(keys.where(F.col("i") > edits).select("h", "key", F.lit(False).alias("own")), "key", own)).checkpoint()
     shared = asking.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("h").alias("a"), F.max("h").alias("b"), F.bool_or("own").alias("own"))
     shared = shared.where("own and a != b").select("key", "n").checkpoint()
     met = maybe_among(asking, "key", shared).join(shared, "key").checkpoint()
