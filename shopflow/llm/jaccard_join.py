@@ -9,7 +9,10 @@ from their expected cost. Each segment's shingles make one key. Segments of a si
 shingle make none as long as enough others are left, since texts that only quote the
 same passage share many of those.
 
-A few documents that share a key are compared with each other. Many of them form a star
+A few documents that share a key are compared with each other. Where many do, their shingles are
+counted. A close pair shares one of the rarest shingles of either set, as many as it can lack and one more,
+so texts made from one template, which differ in more than that, drop out. Those left that share a rare shingle are
+compared if they are few. Many of them form a star
 around the first one, so no large group is expanded into all its pairs. Links between two others follow exactly from their
 differences to a common reference: the star's majority set. Two sets are close
 only if both are near it or if their few differences overlap.
@@ -244,6 +247,22 @@ def _links(stars: DataFrame, percent: int) -> DataFrame:
     return sure.union(close.select("a", "b")).distinct()
 
 
+def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """set_id and those shingles ``e`` of which a close pair shares at least one, with n and the first set of all that have it so.
+
+    Shingles are ranked from the rarest on. A close pair has so much in common that it cannot
+    all lie beyond the first ones of either set. ``sets`` has set_id, size and set.
+    """
+    each = sets.select("set_id", "size", F.explode("set").alias("e"))
+    shared = each.groupBy("e").agg(F.count(F.lit(1)).alias("f")).where("f > 1")
+    own = Window.partitionBy("set_id")
+    # Shingles of one set only are its rarest, but no other set has them.
+    ranked = each.join(shared, "e").withColumn("r", F.row_number().over(own.orderBy("f", "e")) + F.col("size") - F.count(F.lit(1)).over(own))
+    first = ranked.where(F.col("r") <= F.col("size") - F.ceil(F.lit(percent) * F.col("size") / 100) + 1).select("set_id", "e").checkpoint()
+    groups = first.groupBy("e").agg(F.count(F.lit(1)).alias("n"), F.min("set_id").alias("centre")).where("n > 1")
+    return first.join(groups, "e")
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, text: str = "text") -> DataFrame:
     """Per row its doc_id, number of distinct shingles, and component_id.
 
@@ -259,29 +278,31 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, te
     profiles = texts.mapInArrow(_profiles(words), "doc_id long, n_shingles long, set_id long").checkpoint()
     sets = profiles.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"))
-    by_key = Window.partitionBy("key")
     met = (texts.where("doc_id is not null").select("_text").mapInArrow(_keys(words, percent), "set_id long, key long, least int")
-           .withColumn("n", F.count(F.lit(1)).over(by_key)).where("n > 1")
-           .withColumn("centre", F.first("set_id").over(by_key.orderBy("set_id"))).checkpoint())
-    pairs = met.where((F.col("n") > SMALL_GROUP) & (F.col("centre") != F.col("set_id"))).select("centre", "set_id").distinct().checkpoint()
+           .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("n > 1").checkpoint())
     # A close pair that meets in no large group meets in `least` small ones.
     few = met.where(F.col("n") <= SMALL_GROUP).select("key", "least", "set_id").distinct()
     few = few.join(few.select("key", F.col("set_id").alias("other")), "key").where("set_id < other").groupBy("set_id", "other").agg(
         F.count(F.lit(1)).alias("k"), F.min("least").alias("least")).where("k >= least").select("set_id", "other").checkpoint()
-    linked = pairs.select("set_id").union(pairs.select("centre")).union(few.select("set_id")).union(few.select("other")).distinct()
+    many = met.where(F.col("n") > SMALL_GROUP).groupBy("set_id").agg(F.lit(True).alias("many"))
+    linked = few.select("set_id").union(few.select("other")).distinct().join(many, "set_id", "full")
     nodes = sets.join(linked, "set_id").checkpoint()
     wanted = maybe_among(texts.where("doc_id is not null").withColumnRenamed("doc_id", "node"), "node", nodes)
     shingles = wanted.mapInArrow(_sets(words), "node long, set array<bigint>").join(nodes, "node").dropDuplicates(["node"])
-    shingles = shingles.select("set_id", "node", "size", "set").checkpoint()
+    shingles = shingles.select("set_id", "node", "size", "set", "many").checkpoint()
+    rare = _rare_shingles(shingles.where("many"), percent).checkpoint()
+    pairs = rare.where((F.col("n") > SMALL_GROUP) & (F.col("centre") != F.col("set_id"))).select("centre", "set_id").distinct().checkpoint()
+    some = rare.where(F.col("n") <= SMALL_GROUP).select("e", "set_id")
+    few = few.union(some.join(some.select("e", F.col("set_id").alias("other")), "e").where("set_id < other").select("set_id", "other")).distinct()
     centres = shingles.select(F.col("set_id").alias("centre"), F.col("set").alias("other"))
     star = pairs.union(pairs.select("centre", F.col("centre").alias("set_id")).distinct())
-    stars = star.join(shingles, "set_id").join(centres, "centre").select(
+    stars = star.join(shingles.drop("many"), "set_id").join(centres, "centre").select(
         "centre", "node", "size", F.array_union(F.array_except("set", "other"), F.array_except("other", "set")).alias("diff"))
     other = shingles.select(F.col("set_id").alias("other"), F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("set").alias("set_b"))
     common = F.size(F.array_intersect("set", "set_b"))
     sized = few.join(shingles.select("set_id", "node", "size"), "set_id").join(other.select("other", "size_b"), "other").where(
         (100 * F.col("size") >= percent * F.col("size_b")) & (100 * F.col("size_b") >= percent * F.col("size"))).select("set_id", "other")
-    direct = sized.join(shingles, "set_id").join(other, "other").where(
+    direct = sized.join(shingles.drop("many"), "set_id").join(other, "other").where(
         (100 + percent) * common >= percent * (F.col("size") + F.col("size_b"))).select(F.col("node").alias("a"), "b")
     groups = components(_links(stars.checkpoint(), percent).union(direct), "a", "b")
     named = sets.join(groups, "node").select("set_id", "component")
