@@ -21,7 +21,7 @@ from shopflow.plans.workspace import new_work_dir
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents in any language; only those predicted ``und`` go: NULL, empty and without any letter.
 
-    Which language is predicted, and with what score, rejects nothing. Without labels to learn
+    The predicted language fills a missing ``lang``; labels stay as they are. Without labels to learn
     languages from, the same documents stay.
     """
     model = language_id.train(docs)
@@ -29,7 +29,8 @@ def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
         return docs.where(language_id.has_letter("text"))
     rows = docs.select(F.struct("*").alias("doc"), "text")
     found = language_id.identify(rows, model, keep=("doc",))
-    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select("doc.*")
+    doc = F.col("doc").withField("lang", F.coalesce("doc.lang", "lang_pred")).alias("doc")
+    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(doc).select("doc.*")
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -48,11 +49,12 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them, up to three times each."""
+    """Documents as often as the mix of sources takes them, up to three times each; rows without doc_id once."""
     mix = source_mix.mix_sources(docs, spark.read.parquet(f"{base_dir}/labels.parquet"))
-    times = mix.where("times > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("times").alias("_times"))
-    rows = docs.select(F.struct("*").alias("doc"), "doc_id").join(times, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return rows.select("doc", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_times")))).select("doc.*")
+    times = mix.where("times > 0 and doc_id is not null").groupBy("doc_id").agg(F.max("times").alias("_times"))
+    rows = docs.where("doc_id is not null").select("doc_id", F.struct("*").alias("doc")).join(times, "doc_id")
+    taken = rows.select("doc", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_times")))).select("doc.*")
+    return taken.union(docs.where("doc_id is null"))
 
 
 def packed_tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
