@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BITS = 26
+BITS = 25
 
 
 def _bit(key: str) -> Column:
@@ -25,13 +25,7 @@ def marked(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
 def maybe_among(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """Rows whose ``key`` may occur in the same column of ``wanted``; none that does is lost.
 
-    The bitmap has at most 8 MB, whatever the number of keys, so it can be broadcast.
+    The bitmap has at most 4 MB, whatever the number of keys, so it can be broadcast.
     With more keys than it can tell apart it keeps more rows, never fewer.
     """
     return marked(rows, key, wanted).where("_maybe").drop("_maybe")
-
-
-def without(rows: DataFrame, key: str, unwanted: DataFrame) -> DataFrame:
-    """Rows whose ``key`` does not occur in ``unwanted``; only those that may are shuffled."""
-    found = marked(rows, key, unwanted)
-    return found.where("not _maybe").union(found.where("_maybe").join(unwanted.select(key), key, "left_anti").select(*found.columns)).drop("_maybe")

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.deploy import ship_to_workers
-from shopflow.llm.bitmaps import maybe_among, without
+from shopflow.llm.bitmaps import marked, maybe_among
 from shopflow.llm.bpe_codec import flat_ranges
 from shopflow.llm.components import components
 from shopflow.llm.textblocks import mixed, range_hashes, spaced_words, text_blocks
@@ -319,6 +319,8 @@ def one_per_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     """
     groups = near_duplicate_groups(docs, words, percent).where("doc_id is not null").groupBy("doc_id").agg(
         F.min("component_id").alias("component_id"), F.count(F.lit(1)).alias("n")).checkpoint()
-    kept = without(docs, "doc_id", groups.where("component_id != doc_id"))
-    repeated = groups.where("n > 1 and component_id = doc_id")
-    return without(kept, "doc_id", repeated).union(maybe_among(kept, "doc_id", repeated).join(repeated.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*kept.columns))
+    # Only documents that may have a similar one are shuffled.
+    found = marked(docs, "doc_id", groups.where("n > 1 or component_id != doc_id"))
+    alone = found.where("not _maybe or doc_id is null").select(*docs.columns)
+    first = found.where("_maybe").join(groups.where("component_id = doc_id").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return alone.union(first.select(*docs.columns))
