@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.operators import approx, baskets, mart_tests, quality, reports, support_desk, tickets
+from shopflow.operators import approx, baskets, fulfilment, mart_tests, quality, reports, support_desk, tickets
 from shopflow.operators import extraction as X
 from shopflow.plans import jobs
 from shopflow.plans.models import RawTables
@@ -156,6 +156,16 @@ def run_ticket_resolution_times(spark: SparkSession, base_dir: str) -> DataFrame
     return support_desk.ticket_resolution_times(m.stg_support_tickets, m.stg_ticket_extractions)
 
 
+def run_delivery_times_by_center(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = RawTables(spark, base_dir)
+    return fulfilment.delivery_times_by_center(m.raw("raw_order_items"), m.raw("raw_products"), m.raw("support_tickets"), m.stg_ticket_extractions)
+
+
+def run_revenue_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = RawTables(spark, base_dir)
+    return fulfilment.revenue_reconciliation(m.raw("raw_order_items"), m.raw("raw_orders"), m.raw("raw_users"))
+
+
 def run_complaints_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
     m = RawTables(spark, base_dir)
     return support_desk.complaints_by_product(m.product_performance, m.stg_order_items, m.stg_support_tickets, m.stg_ticket_extractions)
