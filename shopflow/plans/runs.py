@@ -13,10 +13,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.operators import approx, baskets, fulfilment, mart_tests, quality, reports, support_desk, tickets
+from shopflow.operators import approx, baskets, fulfilment, history, mart_tests, quality, reports, support_desk, tickets
 from shopflow.operators import extraction as X
 from shopflow.plans import jobs
 from shopflow.plans.models import RawTables
+from shopflow.plans.upkeep import compact_attempt_log
 from shopflow.plans.views import publish_staging_view
 from shopflow.plans.warehouse import build_layered_warehouse
 from shopflow.plans.workspace import new_work_dir
@@ -439,6 +440,21 @@ def run_stream_model_classification(spark: SparkSession, base_dir: str) -> DataF
     return streams.numbered_attempts(spark, log, prefix)
 
 
+def run_compact_attempt_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    log = raw_io.table_path(base_dir, "extraction_attempts")
+    return compact_attempt_log(spark, log, os.path.join(new_work_dir(spark, "compact"), "attempt_log"))
+
+
+def run_ticket_customer_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = raw_io.read_tables(spark, base_dir, "support_tickets", "raw_orders", "raw_order_items")
+    return history.ticket_customer_history(*t.values())
+
+
+def run_support_backlog_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = RawTables(spark, base_dir)
+    return history.support_backlog_by_day(m.stg_support_tickets, m.raw("ticket_status_changes"))
+
+
 # ---- jobs ----------------------------------------------------------------------------------
 
 def run_build_marts(spark: SparkSession, base_dir: str) -> DataFrame:
