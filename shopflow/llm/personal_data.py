@@ -4,7 +4,7 @@ E-mail addresses, IP addresses, card numbers and phone numbers are found by thei
 A word can reveal such an entity as well: a name that only ever stands in documents with one
 address, for example. How much it reveals is the pointwise mutual information of word and
 entity over whole documents, as a share of the information that the entity itself carries.
-Words above a threshold are marked too, wherever they stand, to be generalised like the entities.
+Words above a threshold, with enough documents to show it, are marked too, wherever they stand, to be generalised like the entities.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from shopflow.plans.workspace import checkpoint_root
 MARK, OTHER_MARK = "\x01", "\x02"
 DISCLOSURE = 0.8
 WORD_CHAR = r"\p{L}\p{M}\p{N}"
-MIN_WORD = 3
+#: Documents that a word and an entity must share before their company counts.
+EVIDENCE = 3
 SEEN = "array<struct<kind:int,i:int,size:int,found:string>>"
 
 #: Kind, a character that every match holds (a pattern), and the pattern. Possessive
@@ -70,61 +71,72 @@ def entity_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     return found.select("row_id", "doc_id", "doc", "kind", (F.col("finish") - F.col("size")).alias("start"), "finish", F.col("found").alias("entity"))
 
 
-def _forms(text: str) -> Column:
-    """The different words of a text as they are written: runs of letters and digits with a letter."""
-    return F.filter(F.array_distinct(F.split(text, f"[^{WORD_CHAR}]+")), lambda w: (F.length(w) >= MIN_WORD) & w.rlike(r"\p{L}"))
+def _words(text: str | Column) -> Column:
+    """The different words of a text in lower case: runs of letters and digits with a letter."""
+    runs = F.array_distinct(F.split(F.lower(text), f"[^{WORD_CHAR}]+"))
+    return F.filter(runs, lambda w: w.rlike(r"\p{L}"))
 
 
-def _words(text: str) -> Column:
-    return F.array_distinct(F.transform(_forms(text), F.lower))
-
-
-def revealing_words(spans: DataFrame, docs: DataFrame, text: str = "text", disclosure: float = DISCLOSURE) -> DataFrame:
+def revealing_words(spans: DataFrame, docs: DataFrame, text: str = "text", disclosure: float = DISCLOSURE, evidence: int = EVIDENCE) -> DataFrame:
     """Lower-cased words that disclose an entity.
 
     With N documents, of which n(e) hold the entity, n(w) the word and n(w, e) both, a word
     discloses log(N n(w, e) / (n(w) n(e))) / log(N / n(e)) of it. That is at least ``disclosure``
     if n(w, e) / n(w) is at least (n(e) / N) ** (1 - disclosure).
 
-    A single document with the rarest of its entities often settles that. Words and entities are
-    only paired where it does not, and where all documents with any entity could be enough.
+    A rare word beside a rare entity would pass by chance alone: about as many pairs are tried as
+    there are pairs of documents. So a pair must either share ``evidence`` documents, or the
+    word must be part of the entity itself, as a name is of the e-mail address before the @.
     """
-    total = spans.where("kind is null").count()
+    total = F.lit(max(spans.where("kind is null").count(), 1))
     near = spans.where("kind is not null")
-    counts = near.groupBy("entity").agg(F.count_distinct("row_id").alias("with_entity")).where(F.col("with_entity") < total)
-    held = near.select("doc", "entity").distinct().join(counts, "entity").checkpoint()
-    rarest = held.groupBy("doc").agg(F.min("with_entity").alias("rarest"))
-    holders = maybe_among(docs.select(_document(text), F.col(text).alias("_text")), "doc", rarest).join(rarest, "doc")
-    beside = holders.select("doc", "rarest", F.explode(_words("_text")).alias("word")).checkpoint()
-    seen = beside.groupBy("word").agg(F.count(F.lit(1)).alias("beside"), F.min("rarest").alias("rarest")).checkpoint()
+    counts = near.groupBy("entity").agg(F.count_distinct("row_id").alias("with_entity")).where(F.col("with_entity") < total).checkpoint()
+
+    own = counts.select(F.explode(_words(F.substring_index("entity", "@", 1))).alias("word"), "with_entity", F.col("with_entity").alias("both"))
+    held = near.select("row_id", "doc", "entity").distinct().join(counts.where(F.col("with_entity") >= evidence), "entity")
+    held = held.groupBy("doc", "entity", "with_entity").agg(F.count(F.lit(1)).alias("copies")).checkpoint()
+    holders = held.groupBy("doc").agg(F.max("copies").alias("copies"))
+    texts = maybe_among(docs.select(_document(text), F.col(text).alias("_text")), "doc", holders).dropDuplicates(["doc"]).join(holders, "doc")
+    beside = texts.select("doc", F.xxhash64("_text").alias("body"), "copies", F.explode(_words("_text")).alias("word")).checkpoint()
+
+    def together(rows: DataFrame, *keys: str) -> DataFrame:
+        """Documents in which ``keys`` meet; copies of one text are no more evidence than that text."""
+        bodies = rows.groupBy(*keys, "body").agg(F.sum("copies").alias("copies"))
+        found = bodies.groupBy(*keys).agg(F.sum("copies").alias("both"), F.count(F.lit(1)).alias("bodies"))
+        return found.where(F.col("bodies") >= evidence).drop("bodies")
+
+    repeated = together(beside, "word").checkpoint()
+    seen = repeated.select("word").union(own.select("word")).distinct().checkpoint()
     said = docs.select(F.explode(_words(text)).alias("word"))
     known = maybe_among(said, "word", seen).groupBy("word").agg(F.count(F.lit(1)).alias("with_word"))
+    known = known.join(seen, "word").checkpoint()
 
-    def enough(both: Column, with_entity: str) -> Column:
-        return both / F.col("with_word") >= F.pow(F.col(with_entity) / F.lit(max(total, 1)), F.lit(1 - disclosure))
+    def enough(with_entity: Column) -> Column:
+        return F.col("both") / F.col("with_word") >= F.pow(with_entity / total, F.lit(1 - disclosure))
 
-    judged = (seen.join(known, "word").where(enough(F.col("beside"), "rarest"))
-              .select("word", "with_word", enough(F.lit(1), "rarest").alias("sure")).checkpoint())
-    unsure = judged.where("not sure").select("word", "with_word")
-    pairs = maybe_among(beside.select("doc", "word"), "word", unsure).join(unsure, "word").join(held.where("with_entity > 1"), "doc")
-    both = pairs.groupBy("word", "with_word", "entity", "with_entity").agg(F.count(F.lit(1)).alias("both"))
-    return judged.where("sure").select("word").union(both.where(enough(F.col("both"), "with_entity")).select("word").distinct())
+    # Words that are frequent elsewhere can't disclose even the rarest entity that counts here.
+    telling = repeated.join(known, "word").where(enough(F.lit(evidence))).select("word", "with_word")
+    pairs = maybe_among(beside, "word", telling).join(telling, "word").join(held.drop("copies"), "doc")
+    shared = together(pairs, "word", "with_word", "entity", "with_entity")
+    columns = ("word", "with_word", "with_entity", "both")
+    return shared.select(*columns).union(own.join(known, "word").select(*columns)).where(
+        enough(F.col("with_entity"))).select("word").distinct()
 
 
 def word_places(words: DataFrame, docs: DataFrame, text: str = "text") -> DataFrame:
-    """doc, start and finish of every place where one of the lower-cased ``words`` stands."""
+    """doc, start and finish of every place where one of the lower-cased ``words`` stands.
+
+    Texts that hold any are cut into words once, and each word is looked up by a join.
+    """
     rows = docs.select(_document(text), F.col(text).alias("_text"))
-    forms = rows.select("doc", F.explode(_forms("_text")).alias("form")).withColumn("word", F.lower("form"))
-    wanted = maybe_among(forms, "word", words).join(words, "word").groupBy("doc").agg(F.collect_set("form").alias("forms")).checkpoint()
-    # Words hold letters, marks and digits only, so they are patterns as they are.
-    pattern = F.concat(F.lit(f"(?<![{WORD_CHAR}])(?:"), F.array_join("forms", "|"), F.lit(f")(?![{WORD_CHAR}])"))
-    marked = F.regexp_replace(F.translate("_text", MARK, OTHER_MARK), pattern, F.lit(MARK + "$0" + MARK))
-    sizes = maybe_among(rows, "doc", wanted).join(wanted, "doc").select(
-        F.monotonically_increasing_id().alias("_row"), "doc", F.transform(F.split(marked, MARK), F.length).alias("sizes"))
-    found = sizes.select("_row", "doc", F.posexplode("sizes").alias("i", "size"))
-    so_far = Window.partitionBy("_row").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
-    placed = found.withColumn("finish", F.sum("size").over(so_far)).where("i % 2 = 1")
-    return placed.select("doc", (F.col("finish") - F.col("size")).alias("start"), "finish").distinct()
+    held = maybe_among(rows.select("doc", F.explode(_words("_text")).alias("word")), "word", words)
+    holders = held.join(words, "word", "left_semi").select("doc").distinct().checkpoint()
+    texts = maybe_among(rows, "doc", holders).dropDuplicates(["doc"]).join(holders, "doc")
+    marked = F.regexp_replace(F.translate("_text", MARK, OTHER_MARK), f"[{WORD_CHAR}]++", MARK + "$0" + MARK)
+    pieces = texts.select("doc", F.posexplode(F.split(marked, MARK)).alias("i", "piece"))
+    so_far = Window.partitionBy("doc").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
+    placed = pieces.select("doc", "i", F.lower("piece").alias("word"), F.length("piece").alias("size")).withColumn("finish", F.sum("size").over(so_far))
+    return placed.where("i % 2 = 1").join(words, "word", "left_semi").select("doc", (F.col("finish") - F.col("size")).alias("start"), "finish")
 
 
 def personal_spans(docs: DataFrame, text: str = "text") -> DataFrame:

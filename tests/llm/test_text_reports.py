@@ -47,15 +47,36 @@ def test_a_word_that_only_stands_beside_one_address_is_marked(spark):
     rows = [(i, f"{x} zorblax me@site.example {x}") for i, x in enumerate(("one", "two", "three", "four"))]
     rows += [(10 + i, f"nothing of note in number {i}") for i in range(40)]
     got = {r.doc_id: r.spans for r in personal_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got[0] == "term:0:3,term:4:11,email:12:27,term:28:31" and got[11] == ""
+    assert got[0] == "term:4:11,email:12:27" and got[11] == ""
 
 
 def test_telling_words_are_marked_wherever_they_stand(spark):
     # Names and addresses are made up for the test.
-    rows = [(1, "Zorblax wrote this. " + "nothing of note " * 20 + "me@site.example"), (2, "note by ZORBLAX, nothing (zorblaxes)"), (3, None)]
+    rows = [(1, "Zorblax wrote this. " + "nothing of note " * 20 + "zorblax@site.example"), (2, "note by ZORBLAX, nothing (zorblaxes)"), (3, None)]
     rows += [(10 + i, f"nothing of note wrote this, number {i}") for i in range(60)]
     got = {r.doc_id: r.spans for r in personal_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got == {r[0]: "" for r in rows} | {1: "term:0:7,email:340:355", 2: "term:8:15"}
+    assert got == {r[0]: "" for r in rows} | {1: "term:0:7,email:340:360", 2: "term:8:15"}
+
+
+def test_chance_company_reveals_nothing_and_planted_names_are_found(spark):
+    # Names and addresses are made up for the test: each person has an address that stands in four texts.
+    draw = np.random.default_rng(5)
+    people = [f"{a}{b}" for a in ("zor", "qui", "wex", "ny") for b in ("blax", "ffle", "mont")] + ["\u674e\u96f7"]
+    rows = []
+    for i in range(600):
+        words = [f"w{n}" for n in draw.zipf(1.3, 60)]
+        if i < 4 * len(people):
+            words[20:20] = [people[i // 4], "wrote", f"user{i // 4}@site.example"]
+        elif i < 100:
+            words[5:5] = [f"once{i}@site.example"]
+        rows.append((i, " ".join(words)))
+    rows += [(1000 + i, "copied rareword copy@site.example") for i in range(5)]
+    marked = {i: [t[int(a):int(b)] for k, a, b in (s.split(":") for s in r.spans.split(",") if s) if k == "term"]
+              for r in personal_report(spark.createDataFrame(rows, "doc_id long, text string")).collect() for i, t in [(r.doc_id, dict(rows)[r.doc_id])]}
+    found = [(i, w) for i, words in marked.items() for w in words]
+    planted = {(i, people[i // 4]) for i in range(4 * len(people))}
+    print(f"precision {len(planted & set(found)) / max(len(found), 1):.3f}, recall {len(planted & set(found)) / len(planted):.3f}")
+    assert planted <= set(found) and len(found) <= 1.1 * len(planted)
 
 
 def test_languages_of_held_out_documents(spark):
