@@ -21,6 +21,7 @@ from shopflow.llm import (
     personal_data,
     simhash,
     source_mix,
+    source_reports,
     token_counts,
 )
 
@@ -80,3 +81,11 @@ def run_fingerprint_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_resembling_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     return importance_sample.resembling_sample(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def run_near_duplicate_group_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return source_reports.near_duplicate_group_sizes(_table(spark, base_dir, "documents"))
+
+
+def run_license_report_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    return source_reports.license_report_by_source(_table(spark, base_dir, "documents"))
