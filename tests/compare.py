@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("raw_users", "raw_products", "raw_orders", "raw_order_items", "support_tickets",
-          "extraction_attempts", "model_replies", "ticket_status_changes")
+          "extraction_attempts", "model_replies", "ticket_status_changes", "documents")
 
 
 def data_dir(sf: str) -> str:
