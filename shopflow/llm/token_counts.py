@@ -9,8 +9,10 @@ full, even within a text, it starts anew with the states in use, so its memory i
 A block of texts is cut into equal chunks that advance together, one byte at a
 time. A word boundary resets the state, so a chunk maps every entering state to
 the same leaving state except for its open head, the bytes before its first
-boundary. Chunk maps therefore compose in one prefix pass: each head is run from
-the leaving state of the chunk where its word began.
+boundary. Chunk maps are then composed, all heads at once: each runs from the
+leaving state of the chunk before it, and only until it meets a state that the
+chunk went through before, from where on nothing changes. A chunk inside a long
+word that leaves in another state than before passes it on to the next one.
 """
 
 from __future__ import annotations
@@ -54,6 +56,7 @@ class CountingTransducer:
         self._left: dict[int, list] = {}
         self._right: dict[int, list] = {}
         self._fits: dict[tuple[int, int], bool] = {}
+        self.renewals = 0
         for token, text in enumerate(bpe.tokens):
             if text in bpe.special or not text or not self._reachable(token):
                 continue
@@ -153,11 +156,15 @@ class CountingTransducer:
         while len(states) > 1 << self.bits - 1:
             self.bits += 1
         self._clear()
-        for state in kept:
+        self.renewals += 1
+        return self._numbers(kept)[where]
+
+    def _numbers(self, states: list[tuple]) -> np.ndarray:
+        for state in states:
             if state not in self.ids:
                 self.ids[state] = len(self.states)
                 self.states.append(state)
-        return np.array([self.ids[state] for state in kept], np.int64)[where]
+        return np.array([self.ids[state] for state in states], np.int64)
 
     def advance(self, states: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One byte for every state at once: the new states and the changes of the counts.
@@ -192,26 +199,56 @@ class CountingTransducer:
         keep[:len(data)] = ~opens
         rows, keep = (np.ascontiguousarray(x.reshape(lanes, steps).T) for x in (rows, keep))
         out = np.zeros((steps, lanes), np.int16)
+        seen = np.full((steps, lanes), -1, np.int32)
         states = np.zeros(lanes, np.int64)
         for i in range(steps):
+            renewals = self.renewals
             states, out[i] = self.advance(states * keep[i], rows[i].astype(np.int64))
+            if self.renewals != renewals:
+                seen[:i] = -1
+            seen[i] = states
         out = np.ascontiguousarray(out.T).reshape(-1)[:len(data)]
-        self._heads(data, opens, steps, states, out)
+        self._heads(data, opens, seen, out)
         return out
 
-    def _heads(self, data, opens, steps, leaving, out) -> None:
-        """Run the open head of each chunk from the state that enters it."""
-        begins = np.append(np.flatnonzero(opens), len(data))
-        cuts = np.arange(steps, len(data), steps)
-        ends = begins[np.searchsorted(begins, cuts)]
-        first = np.ones(len(cuts), bool)
-        first[1:] = ends[1:] != ends[:-1]
-        rows = np.flatnonzero(first & (ends > cuts))
-        rows = rows[np.argsort(cuts[rows] - ends[rows], kind="stable")]
-        at, lengths, states = cuts[rows], (ends - cuts)[rows], leaving[rows]
-        for i in range(int(lengths.max(initial=0))):
-            active = int(np.searchsorted(-lengths, -i, side="left"))
-            states, out[at[:active] + i] = self.advance(states[:active], data[at[:active] + i].astype(np.int64))
+    def _heads(self, data: np.ndarray, opens: np.ndarray, seen: np.ndarray, out: np.ndarray) -> None:
+        """Run the open heads of all chunks from the states that enter them, until all of these are right.
+
+        ``seen`` has the state after every byte, a column per chunk; -1 where it is not known any more.
+        Chunks inside one word map the state that enters to the one that leaves. What is known of
+        these maps is composed before each run, so equal chunks do not have to wait for each other.
+        """
+        steps = len(seen)
+        begins, cuts = np.append(np.flatnonzero(opens), len(data)), np.arange(0, len(data), steps)
+        heads = np.minimum(begins[np.searchsorted(begins, cuts)] - cuts, steps)
+        ended = [self.states[s] for s in seen[-1].tolist()]
+        leaving, entered = list(ended), [self.states[0]] * len(cuts)
+        inner = {c: data[cuts[c]:cuts[c] + steps].tobytes() for c in np.flatnonzero(heads == steps).tolist()}
+        maps = {(part, self.states[0]): ended[c] for c, part in inner.items()}
+        after = [c + 1 for c in inner if c + 1 < len(cuts) and heads[c + 1]]
+        todo = np.flatnonzero(heads).tolist()
+        while todo:
+            for c in todo:
+                entered[c] = leaving[c - 1]
+            chunks, states = np.array(todo), self._numbers([entered[c] for c in todo])
+            for i in range(steps):
+                inside = heads[chunks] > i
+                chunks, states = chunks[inside], states[inside]
+                if not len(chunks):
+                    break
+                at, renewals = cuts[chunks] + i, self.renewals
+                states, out[at] = self.advance(states, data[at].astype(np.int64))
+                if self.renewals != renewals:
+                    seen[:] = -1
+                new = seen[i, chunks] != states
+                seen[i, chunks] = states
+                chunks, states = chunks[new], states[new]
+            for c, s in zip(chunks.tolist(), states.tolist(), strict=True):
+                ended[c] = self.states[s]
+            maps.update(((inner[c], entered[c]), ended[c]) for c in todo if c in inner)
+            for c, part in inner.items():
+                leaving[c] = maps.get((part, leaving[c - 1]), ended[c])
+            todo = [c for c in after if leaving[c - 1] != entered[c]]
 
 
 def word_openings(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> np.ndarray:
