@@ -138,16 +138,22 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def train(docs: DataFrame, per_language: int = 400) -> LanguageModel:
     """Fit on a bounded sample: ``per_language`` documents of each language, one passage of each.
 
-    Documents held out, without doc_id or without label are not used. The sample is the documents
+    Documents held out, without doc_id, label or any letter are not used. The sample is the documents
     whose hashed ids are smallest, so it does not depend on the order of rows.
+
+    Counts per language tell below which hash about twice as many documents as needed lie. Only of
+    these is the text looked at, and only their passages are shuffled.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     known = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
-    chosen = known.select("doc_id", "lang").withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_language)
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / float(1 << 52)
+    shares = known.groupBy("lang").agg((2 * per_language / F.count(F.lit(1))).alias("_share"))
     start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1).cast("int") + 1
-    rows = (known.join(chosen.select("doc_id", "lang", "_n"), ["doc_id", "lang"]).where(F.col("text").rlike(r"\p{L}"))
-            .select("lang", "_n", F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("part")).dropDuplicates(["lang", "_n"]))
-    found = sorted((r.lang, r._n, r.part) for r in rows.collect())
+    rows = known.select("doc_id", "lang", "text", draw.alias("_draw")).join(F.broadcast(shares), "lang")
+    rows = rows.where(F.when(F.col("_draw") <= F.col("_share"), has_letter("text")).otherwise(False))
+    rows = rows.select("doc_id", "lang", "_draw", F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("part"))
+    order = Window.partitionBy("lang").orderBy("_draw", "doc_id", "part")
+    rows = rows.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_language)
+    found = sorted((r.lang, r._n, r.part) for r in rows.select("lang", "_n", "part").collect())
     return fit([r[2] for r in found], [r[0] for r in found])
 
 
