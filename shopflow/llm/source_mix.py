@@ -3,13 +3,14 @@
 Every source gets a share of all words. A source that owes more than it has is read in
 complete epochs, and only the rest is sampled: each document draws an exponential key
 divided by its quality weight, and the documents with the smallest keys are taken until
-the rest is filled (weighted sampling without replacement). The drawing depends on
-doc_id and text size alone, so reruns agree.
+the next one would exceed the rest (weighted sampling without replacement). A long document
+may leave a gap there, which shorter ones then fill. The drawing depends on doc_id and text
+size alone, so reruns agree.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.llm.words import split_words
@@ -19,6 +20,8 @@ GAP = r"[\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
 BIN_ROWS = 2000
+#: A gap is first filled with documents of at most this part of it, then with the longest that fit, at most so many.
+GAP_PART, FILLERS = 8, 200
 #: Quality weights of documents labelled good, not labelled, and labelled bad.
 GOOD, UNLABELLED, BAD = 2.0, 1.0, 0.5
 
@@ -50,15 +53,62 @@ def quality_weights(labels: DataFrame) -> DataFrame:
     return labels.where("doc_id is not null").groupBy("doc_id").agg(weight.alias("_quality"))
 
 
+def _with_source(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """``rows`` with the columns that ``table`` has for their source, NULL included."""
+    return rows.join(table.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s")), "left").drop("_s")
+
+
+def _filled(rows: DataFrame, name: str) -> DataFrame:
+    """How far each source's rows fit into its ``_room``, in the order of their keys.
+
+    One row per source: the words taken (``name``_words) and the place of the last row taken (``name``_bin,
+    ``name``_last); rows of earlier bins are taken whole, and all rows where the bin is NULL.
+
+    Keys are dealt into narrow bins by value. Only the bin in which the room runs out is sorted, so no
+    task sorts a whole source.
+    """
+    bins = rows.groupBy("source", "_bin", "_room").agg(F.sum("size").alias("_words"))
+    before = F.sum("_words").over(Window.partitionBy("source").orderBy("_bin")) - F.col("_words")
+    bins = bins.withColumn("_before", before)
+    full = F.col("_before") + F.col("_words") <= F.col("_room")
+    edge = bins.where(~full & (F.col("_before") <= F.col("_room"))).select("source", F.col("_bin").alias("_edge"), "_before")
+    order = Window.partitionBy("source").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    cut = _with_source(rows, edge).where("_bin = _edge").withColumn("_upto", F.col("_before") + F.sum("size").over(order))
+    cut = cut.where("_upto <= _room").groupBy("source").agg(F.max("_upto").alias("_upto"), F.max("_place").alias(f"{name}_last"))
+    whole = bins.groupBy("source").agg(F.coalesce(F.sum(F.when(full, F.col("_words"))), F.lit(0)).alias("_whole"))
+    out = _with_source(_with_source(whole, edge.withColumnRenamed("_edge", f"{name}_bin").drop("_before")), cut)
+    return out.withColumn(f"{name}_words", F.coalesce("_upto", "_whole")).drop("_upto", "_whole")
+
+
+def _taken(name: str, most: Column) -> Column:
+    """Whether a row of at most ``most`` words is among those that ``_filled`` took."""
+    edge = (F.col("_bin") == F.col(f"{name}_bin")) & F.coalesce(F.col("_place") <= F.col(f"{name}_last"), F.lit(False))
+    return F.coalesce((F.col("size") > 0) & (F.col("size") <= most), F.lit(False)) & (
+        F.col(f"{name}_bin").isNull() | (F.col("_bin") < F.col(f"{name}_bin")) | edge)
+
+
+def _fillers(rows: DataFrame) -> DataFrame:
+    """Rows of each source that fill its ``_room``, the longest first: source and their numbers.
+
+    Last of all, a row that exceeds what is left is taken if the source comes nearer to its target by it.
+    """
+    over = F.col("size") > F.col("_room")
+    order = Window.partitionBy("source").orderBy(over, F.when(over, F.col("size")).otherwise(-F.col("size")), "_place")
+    some = rows.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= FILLERS)
+    some = some.groupBy("source", "_room").agg(F.sort_array(F.collect_list(F.struct("_n", "size", "_row"))).alias("_some"))
+    start = F.struct(F.col("_room").alias("room"), F.array().cast("array<bigint>").alias("rows"))
+    picked = F.aggregate("_some", start, lambda s, x: F.when(
+        (x["size"] <= s["room"]) | (x["size"] > F.col("_room")) & (x["size"] < 2 * s["room"]),
+        F.struct((s["room"] - x["size"]).alias("room"), F.concat(s["rows"], F.array(x["_row"])).alias("rows"))).otherwise(s))
+    return some.select("source", picked["rows"].alias("_picked"))
+
+
 def mix_sources(docs: DataFrame, labels: DataFrame | None = None, text: str = "text") -> DataFrame:
     """doc_id, size, source_size, target, taken and the number of times each row is used.
 
     Size is the number of words between white space (NULL text: 0). Documents without
-    words are never taken. Rows with equal doc_id and size are drawn together. ``labels``
+    words are never taken. Rows with equal doc_id and size have equal keys. ``labels``
     (doc_id, quality) sets the quality weights; without it all documents weigh the same.
-
-    Keys are dealt into narrow bins by value. Only the bin in which a source's rest runs
-    out is sorted; bins before it are taken whole, so no task sorts a whole source.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -66,24 +116,29 @@ def mix_sources(docs: DataFrame, labels: DataFrame | None = None, text: str = "t
     drawn = docs.select("doc_id", "source", size.alias("size"))
     drawn = drawn.withColumn("_quality", F.lit(UNLABELLED)) if labels is None else drawn.join(quality_weights(labels), "doc_id", "left")
     uniform = (F.pmod(F.xxhash64("doc_id", "size", F.lit("mix")), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    drawn = drawn.withColumn("_key", -F.log(uniform) / F.coalesce("_quality", F.lit(UNLABELLED))).drop("_quality").checkpoint()
+    drawn = drawn.withColumn("_key", -F.log(uniform) / F.coalesce("_quality", F.lit(UNLABELLED))).drop("_quality")
+    drawn = drawn.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
     sizes = drawn.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("_rows"))
-    plan = source_targets(sizes.select("source", "source_size")).withColumnRenamed("source", "_s")
-    plan = plan.join(sizes.select(F.col("source").alias("_t"), "_rows"), F.col("_s").eqNullSafe(F.col("_t"))).drop("_t")
+    plan = _with_source(source_targets(sizes.select("source", "source_size")), sizes.select("source", "_rows"))
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("long")
     plan = plan.withColumn("_epochs", epochs).withColumn("_rest", F.col("target") - F.col("_epochs") * F.col("source_size")).checkpoint()
-    rows = drawn.join(plan, F.col("source").eqNullSafe(F.col("_s"))).drop("_s")
-    # exp(-key) is even for weight 1, which makes bins of about equal numbers of rows.
-    rows = rows.withColumn("_bin", F.floor((1 - F.exp(-F.col("_key"))) * F.ceil(F.col("_rows") / BIN_ROWS)).cast("long"))
-    bins = rows.groupBy("source", "_bin", "_rest").agg(F.sum("size").alias("_words"))
-    upto = F.sum("_words").over(Window.partitionBy("source").orderBy("_bin"))
-    bins = bins.withColumn("_before", upto - F.col("_words")).select(F.col("source").alias("_s"), F.col("_bin").alias("_b"), "_before", "_words")
-    rows = rows.join(bins, F.col("source").eqNullSafe(F.col("_s")) & (F.col("_bin") == F.col("_b"))).drop("_s", "_b")
-    whole = F.col("_before") + F.col("_words") <= F.col("_rest")
-    edge = ~whole & (F.col("_before") < F.col("_rest"))
-    order = Window.partitionBy("source", "_bin").orderBy("_key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    cut = rows.where(edge).withColumn("_upto", F.col("_before") + F.sum("size").over(order))
-    cut = cut.withColumn("_more", F.col("_upto") - F.col("size") / 2 <= F.col("_rest")).drop("_upto")
-    done = rows.where(~edge).withColumn("_more", whole).unionByName(cut)
-    times = F.when(F.col("size") > 0, F.col("_epochs") + F.col("_more").cast("long")).otherwise(0)
-    return done.withColumn("times", times).select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"), "times")
+
+    def placed(plan: DataFrame) -> DataFrame:
+        # exp(-key) is even for weight 1, which makes bins of about equal numbers of rows.
+        number = F.floor((1 - F.exp(-F.col("_key"))) * F.ceil(F.col("_rows") / BIN_ROWS)).cast("long")
+        return _with_source(drawn, plan).withColumn("_bin", number).withColumn("_place", F.struct("_key", "doc_id", "_row"))
+
+    fits = (F.col("size") > 0) & (F.col("size") <= F.col("_room"))
+    first = _taken("_first", F.col("_rest"))
+    plan = _with_source(plan, _filled(placed(plan.withColumn("_room", F.col("_rest"))).where(fits), "_first"))
+    plan = plan.withColumn("_gap", F.col("_rest") - F.coalesce("_first_words", F.lit(0))).checkpoint()
+    short = F.col("_gap") / GAP_PART
+    second = _taken("_second", short)
+    rows = placed(plan.withColumn("_room", F.col("_gap"))).where(fits & (F.col("size") <= short) & ~first)
+    plan = _with_source(plan, _filled(rows, "_second"))
+    plan = plan.withColumn("_room", F.col("_gap") - F.coalesce("_second_words", F.lit(0))).checkpoint()
+    near = (F.col("size") > 0) & (F.col("size") < 2 * F.col("_room"))
+    plan = _with_source(plan, _fillers(placed(plan).where(near & ~first & ~second)))
+    picked = F.coalesce(F.when(near, F.array_contains("_picked", F.col("_row"))), F.lit(False))
+    times = F.when(F.col("size") > 0, F.col("_epochs") + (first | second | picked).cast("long")).otherwise(0)
+    return placed(plan).withColumn("times", times).select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"), "times")
