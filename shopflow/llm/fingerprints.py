@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.deploy import ship_to_workers
@@ -23,7 +23,8 @@ from shopflow.llm.bpe_codec import flat_ranges
 from shopflow.llm.textblocks import mixed, range_hashes, spaced_words, text_blocks
 
 STRONG, SOFT, TRIPLE = 4, 256, 3
-BUCKET_STEPS = (512, 256, 128, 64, 32, 16, 8, 4, 2, 1)
+#: Buckets of ids are cut at quantiles, and each is cut again where it holds more than so many documents.
+BUCKETS, BUCKET_ROWS = 1024, 8192
 
 
 def paragraph_sums(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,7 +105,19 @@ def _edits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "near_edited": likeness(here, changed), "near_next": likeness(here, tuple(x[at + 1] for x in all_of))})
 
 
-def edit_report(docs: DataFrame, text: str = "text") -> DataFrame:
+def _quantiles(parts: int) -> Column:
+    """At most ``parts - 1`` values that cut the keys into parts of about equal numbers of rows."""
+    return F.percentile_approx("_key", [i / parts for i in range(1, parts)], 10_000)
+
+
+def _place(limits: Column) -> Column:
+    """How many of at most ``BUCKETS - 1`` ascending limits lie below the key."""
+    steps = [BUCKETS >> n for n in range(1, BUCKETS.bit_length())]
+    return F.aggregate(F.array(*[F.lit(s) for s in steps]), F.lit(0),
+                       lambda low, step: F.when(F.get(limits, low + step - 1) < F.col("_key"), low + step).otherwise(low))
+
+
+def edit_report(docs: DataFrame, text: str = "text", bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Fingerprints of every document and of an edited copy, and how alike they are.
 
     The edit replaces the last half of a document (rounded down, in code points) by as
@@ -113,25 +126,28 @@ def edit_report(docs: DataFrame, text: str = "text") -> DataFrame:
     doc_id come first. A lone document follows itself.
 
     Documents are shuffled once, to buckets of neighbouring ids. The first document of a
-    bucket is also lent to the bucket before, so no bucket needs another one's rows.
+    bucket is also lent to the bucket before, so no bucket needs another one's rows. The
+    number of buckets grows with the table, up to about a million.
     """
     spark = docs.sparkSession
     ship_to_workers(spark)
     least = -(1 << 63)
     rows = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(least)).alias("_key"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
-    probabilities = [i / 1024 for i in range(1, 1024)]
-    bounds = rows.agg(F.percentile_approx("_key", probabilities, 10_000)).first()[0] or [least] * 1023
-    limits = F.array(*[F.lit(int(b)) for b in bounds])
-    bucket = F.aggregate(F.array(*[F.lit(s) for s in BUCKET_STEPS]), F.lit(0),
-                         lambda low, step: F.when(F.get(limits, low + step - 1) < F.col("_key"), low + step).otherwise(low))
-    placed = rows.withColumn("bucket", bucket)
-    firsts = sorted((r.bucket, r.first) for r in placed.groupBy("bucket").agg(F.min("_key").alias("first")).collect())
-    if not firsts:
-        firsts = [(0, least)]
-    lent = spark.createDataFrame([(first, firsts[i - 1][0], i == 0) for i, (_, first) in enumerate(firsts)], "_key long, before int, wraps boolean")
-    copies = placed.join(F.broadcast(lent), "_key", "left").select("doc_id", "_key", "_text", F.explode(F.when(
-        F.col("before").isNull(), F.array(F.struct(F.col("bucket"), F.lit(False).alias("borrowed")))).otherwise(
-        F.array(F.struct(F.col("bucket"), F.lit(False).alias("borrowed")), F.struct(F.col("before").alias("bucket"), F.lit(True).alias("borrowed"))))).alias("to"))
+    found = rows.agg(F.count(F.lit(1)).alias("n"), _quantiles(BUCKETS).alias("limits")).first()
+    placed = rows.withColumn("bucket", _place(F.array(*[F.lit(int(b)) for b in found.limits or [least]])))
+    parts = min(BUCKETS, -(-found.n // (BUCKETS * bucket_rows)))
+    if parts > 1:
+        finer = placed.groupBy("bucket").agg(_quantiles(parts).alias("limits"))
+        placed = placed.join(F.broadcast(finer), "bucket").withColumn("bucket", F.col("bucket") * BUCKETS + _place(F.col("limits"))).drop("limits")
+    # One row per bucket: the first key, and the bucket before it; the first bucket follows the last.
+    firsts = placed.groupBy("bucket").agg(F.min("_key").alias("_key"))
+    order = Window.orderBy("bucket")
+    last = F.last("bucket").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    lent = firsts.select("_key", F.coalesce(F.lag("bucket").over(order), last).alias("before"))
+    own = F.struct(F.col("bucket"), F.lit(False).alias("borrowed"))
+    copy = F.struct(F.col("before").alias("bucket"), F.lit(True).alias("borrowed"))
+    copies = placed.join(F.broadcast(lent), "_key", "left").select(
+        "doc_id", "_key", "_text", F.explode(F.when(F.col("before").isNull(), F.array(own)).otherwise(F.array(own, copy))).alias("to"))
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     return (copies.select("to.bucket", "to.borrowed", "doc_id", "_key", "_text")
             .repartition(partitions, "bucket").sortWithinPartitions("bucket", "borrowed", "_key", "_text").select("bucket", "doc_id", "borrowed", "_text")
