@@ -5,9 +5,10 @@ product is the smallest distance, and the triangle inequality holds. Pivots are
 objects of the tree. Each vector goes to its nearest pivot and remembers the distance to it
 (its parent distance); rings of such distances are cut into pages of bounded size.
 
-A query first searches the ring it falls into, its best node. The distance found there bounds
-the search: only rings that can hold something nearer are visited, and in a page only entries
-whose parent distance allows it.
+The search is best first, for all queries at once: each takes the rings in the order of the least
+distance that they allow, in a few batches of growing size. After each batch the best entries so far
+tighten the query's bound; only rings that can hold something nearer are visited then, and in a page
+only entries whose parent distance allows it.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ from shopflow.plans.workspace import checkpoint_root
 
 PAGE_ROWS = 2048
 QUERY_ROWS = 256
-MAX_PIVOTS = 64
+MAX_PIVOTS = 256
 MAX_RINGS = 64
+#: Rings up to which each batch of the search goes, in the order of each query; the last one takes the rest.
+BATCHES = (1, 8, None)
 PIVOT_SAMPLE = 4096
 SLACK = 1e-6
 
@@ -69,39 +72,31 @@ def _place(pivots, length2, width):
     return run
 
 
-def _visits(pivots, length2, width, rings: dict[int, np.ndarray], first: bool):
-    """The rings each query has to visit: its own ring at first, later all that can hold something near enough."""
+def _visits(pivots, length2, width, rings: dict[int, np.ndarray], start: int, stop: int | None):
+    """The rings that each query visits in one batch: those from place ``start`` to ``stop`` in its order
+    that can hold something near enough."""
+    cell = np.concatenate([np.full(len(edges) - 1, c) for c, edges in rings.items()])
+    number = np.concatenate([np.arange(len(edges) - 1) for edges in rings.values()])
+    low, high = (np.concatenate([edges[cut] for edges in rings.values()]) for cut in (slice(None, -1), slice(1, None)))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = _matrix(batch.column("v"), width)
-            d = _distances(vectors, pivots, length2, query=True)
-            own = (vectors.astype(np.float64) ** 2).sum(1)
-            bound = np.full(len(d), np.inf)
-            if not first:
+        for whole in batches:
+            for first in range(0, len(whole), QUERY_ROWS):
+                batch = whole.slice(first, QUERY_ROWS)
+                vectors = _matrix(batch.column("v"), width)
+                own = (vectors.astype(np.float64) ** 2).sum(1)
                 score = batch.column("bound").to_numpy(zero_copy_only=False).astype(np.float64)
-                known = ~np.isnan(score)
-                bound[known] = np.sqrt(np.maximum(own + length2 - 2 * score, 0))[known]
-            reach = bound + SLACK * (1 + np.sqrt(own + length2))
-            rows, cells, which = [], [], []
-            for cell, edges in rings.items():
-                low, high = edges[:-1], edges[1:]
-                gap = np.maximum(low - d[:, cell, None], d[:, cell, None] - high)
-                if first:
-                    nearest = np.array(list(rings))[d[:, list(rings)].argmin(1)] == cell
-                    hit = np.flatnonzero(nearest)
-                    at = (hit, gap[hit].argmin(1))
-                else:
-                    at = np.nonzero(gap <= reach[:, None])
-                rows.append(at[0])
-                which.append(at[1])
-                cells.append(np.full(len(at[0]), cell))
-            rows = np.concatenate(rows) if rows else np.zeros(0, np.int64)
-            if not len(rows):
-                continue
-            take = pa.array(rows)
-            yield pa.RecordBatch.from_arrays([batch.column("vid").take(take), batch.column("v").take(take), pa.array(np.concatenate(cells), pa.int32()),
-                                              pa.array(np.concatenate(which), pa.int32()), pa.array(d[rows, np.concatenate(cells)]), pa.array(reach[rows])],
-                                             names=["qid", "q", "cell", "ring", "pivot_distance", "reach"])
+                bound = np.where(np.isnan(score), np.inf, np.sqrt(np.maximum(own + length2 - 2 * score, 0)))
+                reach = bound + SLACK * (1 + np.sqrt(own + length2))
+                d = _distances(vectors, pivots, length2, query=True)[:, cell]
+                gap = np.maximum(np.maximum(low - d, d - high), 0)
+                # Among rings that allow the same distance, the one of the nearest pivot comes first.
+                order = np.lexsort((d, gap), axis=1)[:, start:stop]
+                row, place = np.nonzero(np.take_along_axis(gap, order, 1) <= reach[:, None])
+                ring, take = order[row, place], pa.array(row)
+                yield pa.RecordBatch.from_arrays([batch.column("vid").take(take), batch.column("v").take(take), pa.array(cell[ring], pa.int32()),
+                                                  pa.array(number[ring], pa.int32()), pa.array(d[row, ring]), pa.array(reach[row])],
+                                                 names=["qid", "q", "cell", "ring", "pivot_distance", "reach"])
     return run
 
 
@@ -171,16 +166,18 @@ def nearest_by_product(vectors: DataFrame, queries_every: int = 50, k: int = 5)
     asking = rows.where(F.col("vec_id") % queries_every == 0).select(F.col("vec_id").alias("query_id"), "v")
     queries = points.join(asking.select("v").distinct(), "v", "left_semi").select("vid", "v")
 
-    def scan(asked: DataFrame, first: bool) -> DataFrame:
-        visits = asked.mapInArrow(_visits(pivots, length2, width, edges, first), "qid long, q array<bigint>, cell int, ring int, pivot_distance double, reach double")
+    best = Window.partitionBy("qid").orderBy(F.desc("score"), "vid")
+    found, start = spark.createDataFrame([], "qid long, vid long, score long, _n int"), 0
+    for stop in BATCHES:
+        bounds = found.where(F.col("_n") == k + 1).select(F.col("qid").alias("vid"), F.col("score").alias("bound"))
+        visits = queries.join(bounds, "vid", "left").mapInArrow(
+            _visits(pivots, length2, width, edges, start, stop), "qid long, q array<bigint>, cell int, ring int, pivot_distance double, reach double")
         order = F.pmod(F.xxhash64("qid"), F.lit(max(1, count // (queries_every * QUERY_ROWS)) + 1))
         blocks = visits.groupBy("cell", "ring", order.alias("part")).agg(F.collect_list(F.struct("qid", "q", "pivot_distance", "reach")).alias("block"))
         met = pages.join(blocks, ["cell", "ring"]).select("page", "block").mapInArrow(_search(width, k + 1), "qid long, vid long, score long")
-        best = Window.partitionBy("qid").orderBy(F.desc("score"), "vid")
-        return met.withColumn("_n", F.row_number().over(best)).where(F.col("_n") <= k + 1)
-
-    near = scan(queries, first=True).where(F.col("_n") == k + 1).select(F.col("qid").alias("vid"), F.col("score").alias("bound"))
-    found = scan(queries.join(near, "vid", "left"), first=False).join(points.select("vid", "ids"), "vid")
+        met = met.union(found.drop("_n")).withColumn("_n", F.row_number().over(best)).where(F.col("_n") <= k + 1)
+        found, start = met.checkpoint(), stop
+    found = found.join(points.select("vid", "ids"), "vid")
     named = found.select("qid", "score", F.explode("ids").alias("vec_id"))
     answers = asking.join(points.select(F.col("vid").alias("qid"), "v"), "v").select("query_id", "qid").join(named, "qid").where("vec_id != query_id")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
