@@ -22,6 +22,8 @@ MAX_EPOCHS = 3
 BIN_ROWS = 2000
 #: A gap is first filled with documents of at most this part of it, then with the longest that fit, at most so many.
 GAP_PART, FILLERS = 8, 200
+#: Tables with a row per source are broadcast up to so many sources (at most 2 kB each).
+FEW_SOURCES = 10_000
 #: Quality weights of documents labelled good, not labelled, and labelled bad.
 GOOD, UNLABELLED, BAD = 2.0, 1.0, 0.5
 
@@ -53,12 +55,16 @@ def quality_weights(labels: DataFrame) -> DataFrame:
     return labels.where("doc_id is not null").groupBy("doc_id").agg(weight.alias("_quality"))
 
 
-def _with_source(rows: DataFrame, table: DataFrame) -> DataFrame:
-    """``rows`` with the columns that ``table`` has for their source, NULL included."""
-    return rows.join(table.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s")), "left").drop("_s")
+def _with_source(rows: DataFrame, table: DataFrame, few: bool = False) -> DataFrame:
+    """``rows`` with the columns that ``table`` has for their source, NULL included.
+
+    With ``few`` sources the table is broadcast, so that no task gets all rows of a large source.
+    """
+    table = table.withColumnRenamed("source", "_s")
+    return rows.join(F.broadcast(table) if few else table, F.col("source").eqNullSafe(F.col("_s")), "left").drop("_s")
 
 
-def _filled(rows: DataFrame, name: str) -> DataFrame:
+def _filled(rows: DataFrame, name: str, few: bool) -> DataFrame:
     """How far each source's rows fit into its ``_room``, in the order of their keys.
 
     One row per source: the words taken (``name``_words) and the place of the last row taken (``name``_bin,
@@ -73,7 +79,7 @@ def _filled(rows: DataFrame, name: str) -> DataFrame:
     full = F.col("_before") + F.col("_words") <= F.col("_room")
     edge = bins.where(~full & (F.col("_before") <= F.col("_room"))).select("source", F.col("_bin").alias("_edge"), "_before")
     order = Window.partitionBy("source").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
-    cut = _with_source(rows, edge).where("_bin = _edge").withColumn("_upto", F.col("_before") + F.sum("size").over(order))
+    cut = _with_source(rows, edge, few).where("_bin = _edge").withColumn("_upto", F.col("_before") + F.sum("size").over(order))
     cut = cut.where("_upto <= _room").groupBy("source").agg(F.max("_upto").alias("_upto"), F.max("_place").alias(f"{name}_last"))
     whole = bins.groupBy("source").agg(F.coalesce(F.sum(F.when(full, F.col("_words"))), F.lit(0)).alias("_whole"))
     out = _with_source(_with_source(whole, edge.withColumnRenamed("_edge", f"{name}_bin").drop("_before")), cut)
@@ -122,20 +128,21 @@ def mix_sources(docs: DataFrame, labels: DataFrame | None = None, text: str = "t
     plan = _with_source(source_targets(sizes.select("source", "source_size")), sizes.select("source", "_rows"))
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("long")
     plan = plan.withColumn("_epochs", epochs).withColumn("_rest", F.col("target") - F.col("_epochs") * F.col("source_size")).checkpoint()
+    few = plan.count() <= FEW_SOURCES
 
     def placed(plan: DataFrame) -> DataFrame:
         # exp(-key) is even for weight 1, which makes bins of about equal numbers of rows.
         number = F.floor((1 - F.exp(-F.col("_key"))) * F.ceil(F.col("_rows") / BIN_ROWS)).cast("long")
-        return _with_source(drawn, plan).withColumn("_bin", number).withColumn("_place", F.struct("_key", "doc_id", "_row"))
+        return _with_source(drawn, plan, few).withColumn("_bin", number).withColumn("_place", F.struct("_key", "doc_id", "_row"))
 
     fits = (F.col("size") > 0) & (F.col("size") <= F.col("_room"))
     first = _taken("_first", F.col("_rest"))
-    plan = _with_source(plan, _filled(placed(plan.withColumn("_room", F.col("_rest"))).where(fits), "_first"))
+    plan = _with_source(plan, _filled(placed(plan.withColumn("_room", F.col("_rest"))).where(fits), "_first", few))
     plan = plan.withColumn("_gap", F.col("_rest") - F.coalesce("_first_words", F.lit(0))).checkpoint()
     short = F.col("_gap") / GAP_PART
     second = _taken("_second", short)
     rows = placed(plan.withColumn("_room", F.col("_gap"))).where(fits & (F.col("size") <= short) & ~first)
-    plan = _with_source(plan, _filled(rows, "_second"))
+    plan = _with_source(plan, _filled(rows, "_second", few))
     plan = plan.withColumn("_room", F.col("_gap") - F.coalesce("_second_words", F.lit(0))).checkpoint()
     near = (F.col("size") > 0) & (F.col("size") < 2 * F.col("_room"))
     plan = _with_source(plan, _fillers(placed(plan).where(near & ~first & ~second)))
