@@ -123,6 +123,9 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", edits: int = EDITS,
     NULL and empty texts and rows without doc_id are returned as they are. Rows that are equal
     in doc_id and text are one document and lose the same lines.
     """
+    names = docs.columns
+    # Other columns go by their place, so their names cannot clash with those used here.
+    docs = docs.toDF(*[c if c in ("doc_id", text) else f"_other{i}" for i, c in enumerate(names)])
     repeated = repeated_lines(docs, text, edits, min_chars)
     drops = repeated.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set(F.struct("n", "h")).alias("_drops")).checkpoint()
     # Only documents that may have repeated lines are shuffled.
@@ -138,4 +141,5 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", edits: int = EDITS,
     kept = F.when(F.col("_drops").isNull(), F.col(text)).otherwise(kept)
     dropped = F.coalesce(F.size("_drops"), F.lit(0)).cast("long")
     cut = rows.where("_maybe").join(drops, "_doc", "left")
-    return whole.union(cut.select(*[kept.alias(c) if c == text else F.col(c) for c in docs.columns], dropped.alias("n_dropped")))
+    rows = whole.union(cut.select(*[kept.alias(c) if c == text else F.col(c) for c in docs.columns], dropped.alias("n_dropped")))
+    return rows.toDF(*names, "n_dropped")

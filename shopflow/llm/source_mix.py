@@ -115,6 +115,7 @@ def mix_sources(docs: DataFrame, labels: DataFrame | None = None, text: str = "t
     Size is the number of words between white space (NULL text: 0). Documents without
     words are never taken. Rows with equal doc_id and size have equal keys. ``labels``
     (doc_id, quality) sets the quality weights; without it all documents weigh the same.
+    A small source with very long documents may miss its target by up to half of one.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)

@@ -190,6 +190,8 @@ class CountingTransducer:
 
     def changes(self, data: np.ndarray, opens: np.ndarray, lanes: int) -> np.ndarray:
         """The change of the token count at every byte; ``opens`` marks first bytes of words."""
+        if not len(data):
+            return np.zeros(0, np.int16)
         lanes = max(1, min(lanes, len(data) // 64))
         steps = -(-len(data) // lanes)
         size = steps * lanes

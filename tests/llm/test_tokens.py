@@ -57,3 +57,13 @@ def test_empty_tables(docs):
     none = docs.where("doc_id < 0")
     assert token_lengths(none, os.path.join(folder, "byte_bpe_50k.json")).count() == 0
     assert encoding_digests(none, os.path.join(folder, "word_bpe_49k.json")).count() == 0
+
+
+def test_long_unbroken_words():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    bpe, library, draw = read_bpe(path), Tokenizer.from_file(path), np.random.default_rng(4)
+    machine = CountingTransducer(bpe)
+    for text in ("a" * 20_001, "ab" * 9000, "-" * 7001 + " x", "".join(draw.choice(list("ACGT"), 30_000)), "".join(draw.choice(list("etaoin"), 9000))):
+        data = np.frombuffer(text.encode(), np.uint8)
+        opens = word_openings(data, np.array([0, len(data)]), bpe.classes)
+        assert machine.changes(data, opens, 8192).sum() == len(library.encode(text, add_special_tokens=False).ids)
