@@ -132,3 +132,20 @@ def test_until_drained(spark, tmp_dir):
     report = jobs.extract_until_drained(spark, tickets, log, X.OfflineRulesBackend(), tmp_dir, 50)
     got = sorted((r.iteration, r.appended, r.successes, r.failures) for r in report.collect())
     assert got == [(1, 50, 50, 0), (2, 50, 50, 0), (3, 30, 30, 0)]
+
+
+def test_draining_costs_no_search_per_run(spark, tmp_dir, monkeypatch):
+    # 23 made-up tickets, one of which always fails; runs of two take them by ascending id.
+    rows = [(f"T{i}", i, 1, dt.datetime(2024, 1, 1), "chat", f"text {i}") for i in range(1, 24)]
+    tickets = spark.createDataFrame(rows, "ticket_id string, order_id long, user_id long, created_at timestamp, ticket_channel string, ticket_text string")
+    searches = []
+    search = X.pending_tickets
+    monkeypatch.setattr(X, "pending_tickets", lambda *a: searches.append(1) or search(*a))
+    log = os.path.join(tmp_dir, "log")
+    report = jobs.extract_until_drained(spark, tickets.union(tickets), log, FailFirstBackend("text 5"), tmp_dir, 2, partitions=1)
+    got = sorted((r.iteration, r.appended, r.successes, r.failures) for r in report.collect())
+    assert [r[1] for r in got] == [2] * 11 + [1] and sum(r[3] for r in got) == 1
+    assert len(searches) == 2  # for the queue, and once more when it is empty
+    runs = read_attempt_log(spark, log).groupBy("run_id").agg(F.min("extracted_at").alias("at"), F.sort_array(F.collect_list("ticket_id")).alias("ids"))
+    taken = [i for r in sorted(runs.collect(), key=lambda r: r["at"]) for i in r.ids]
+    assert taken == sorted(r[0] for r in rows)
