@@ -13,6 +13,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.plans.workspace import checkpoint_root
+
 FEATURES = 1 << 14
 #: One in so many different texts is held out from learning, to measure the accuracy.
 HELD_OUT = 10
@@ -31,7 +33,10 @@ def train(tickets: DataFrame, location: str, text: str = "ticket_text", label: s
     The accuracy is that on held-out texts, also saved there; None if there are none. Without
     labelled tickets nothing is saved.
     """
+    checkpoint_root(tickets.sparkSession)
     labelled = _with_terms(tickets.where(F.col(text).isNotNull() & F.col(label).isNotNull()), text).select("terms", label, F.xxhash64(text).alias("_h"))
+    # Learning reads the tickets several times; labels and terms are made once.
+    labelled = labelled.checkpoint()
     held_out = F.pmod("_h", F.lit(HELD_OUT)) == 0
     learnt = labelled.where(~held_out)
     if learnt.isEmpty():

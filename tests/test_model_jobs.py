@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopflow.operators import extraction as X
-from shopflow.operators import mart_tests
+from shopflow.operators import mart_tests, ticket_classifier
 from shopflow.plans import jobs, runs
 from shopflow.plans.models import RawTables
 from shopflow.plans.views import publish_staging_view
@@ -157,3 +157,18 @@ def test_orders_become_support_issues(spark, odd):
     assert got.where("is_high_priority != cast(priority = 'high' as int)").count() == 0
     first = rows_of_spark(got)
     assert rows_of_spark(runs.run_orders_to_support_issues(spark, odd)) == first
+
+
+def test_learning_makes_every_label_once(spark, tmp_dir):
+    made = spark.sparkContext.accumulator(0)
+
+    def label(text):
+        made.add(1)
+        return "wrong_size" if "small" in text else "delivery_delay"
+
+    # 60 made-up tickets of two kinds.
+    rows = [(f"T{i}", f"shirt {i} is too {'small' if i % 2 else 'late'}") for i in range(60)]
+    tickets = spark.createDataFrame(rows, "ticket_id string, ticket_text string")
+    labelled = tickets.withColumn("issue_type", F.udf(label).asNondeterministic()("ticket_text"))
+    assert ticket_classifier.train(labelled, tmp_dir) == 1.0
+    assert made.value == len(rows)
