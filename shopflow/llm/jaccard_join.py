@@ -44,7 +44,7 @@ EXTRA_KEYS, LARGE = 3, 50
 SMALL_GROUP = 16
 _SEEN = 200_000
 #: Text per step of a task; the keys of its shingles take many times as much memory.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:

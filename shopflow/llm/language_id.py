@@ -25,6 +25,8 @@ FEATURES = 4096
 PASSAGE = 1024
 GRAMS = (1, 2, 3, 4)
 SAMPLE_CHARS = 4000
+#: Text that a task lower-cases and scores at a time.
+BLOCK_BYTES = 1 << 20
 
 
 @dataclass
@@ -110,23 +112,28 @@ def predict(model: LanguageModel, data: np.ndarray, offsets: np.ndarray, rows: i
     return best, np.clip((mean[np.arange(len(best)), best] + 1) / 2, 0, 1)
 
 
-def _predictions(shared, keep: list[str]):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _lowered(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """``text_blocks`` of the lower-cased texts, of which only a block is held at a time."""
+    for a, b, _, _ in text_blocks(texts, BLOCK_BYTES):
+        lower = pa.array([t and t.lower() for t in texts.slice(a, b - a).to_pylist()], pa.large_string())
+        for first, end, data, offsets in text_blocks(lower, BLOCK_BYTES):
+            yield a + first, a + end, data, offsets
+
+
+def _predictions(shared):
+    def run(texts: pa.Array, lettered: pa.Array) -> pa.Array:
         model = shared.value
-        for batch in batches:
-            named, scores = [], []
-            column = pa.array([t and t.lower() for t in batch.column("_text").to_pylist()], pa.large_string())
-            for a, b, data, offsets in text_blocks(column):
-                lettered = np.array(batch.column("_lettered").slice(a, b - a).to_pylist(), bool)
-                if model.languages:
-                    best, score = predict(model, data, offsets)
-                    named += [model.languages[k] if ok else UNKNOWN for k, ok in zip(best, lettered, strict=True)]
-                    scores += np.where(lettered, score, 0.0).tolist()
-                else:
-                    named += [UNKNOWN] * len(lettered)
-                    scores += [0.0] * len(lettered)
-            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in keep), pa.array(named, pa.string()), pa.array(scores, pa.float64())],
-                                             names=[*keep, "lang_pred", "score"])
+        named, scores = [], []
+        for a, b, data, offsets in _lowered(texts):
+            ok = np.array(lettered.slice(a, b - a).to_pylist(), bool)
+            if model.languages:
+                best, score = predict(model, data, offsets)
+                named += [model.languages[k] if yes else UNKNOWN for k, yes in zip(best, ok, strict=True)]
+                scores += np.where(ok, score, 0.0).tolist()
+            else:
+                named += [UNKNOWN] * len(ok)
+                scores += [0.0] * len(ok)
+        return pa.StructArray.from_arrays([pa.array(named, pa.string()), pa.array(scores, pa.float64())], names=["lang_pred", "score"])
     return run
 
 
@@ -165,14 +172,15 @@ def identify(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("do
     """Predicted language and score (0 to 1) of every whole text.
 
     Texts that are NULL, empty or without any letter are ``und`` with score 0. Only the text is
-    looked at; the columns ``keep`` are carried along.
+    looked at and sent to Python; the columns ``keep`` are carried along in Spark.
     """
     spark = docs.sparkSession
     ship_to_workers(spark)
     shared = spark.sparkContext.broadcast(model)
-    rows = docs.select(*keep, F.col(text).alias("_text"), has_letter(text).alias("_lettered"))
-    schema = ", ".join([*(f"`{n}` {t}" for n, t in docs.select(*keep).dtypes), "lang_pred string, score double"])
-    return rows.mapInArrow(_predictions(shared, list(keep)), schema)
+    # Else a later filter on the language would have Spark predict it twice.
+    found = F.arrow_udf(_predictions(shared), "lang_pred string, score double").asNondeterministic()
+    rows = docs.select(*keep, found(F.col(text), has_letter(text)).alias("_found"))
+    return rows.select(*keep, "_found.lang_pred", "_found.score")
 
 
 def language_report(docs: DataFrame) -> DataFrame:

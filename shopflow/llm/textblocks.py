@@ -33,13 +33,20 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tu
         row = end
 
 
-@lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    def powers(base: int) -> np.ndarray:
-        steps = np.full(n + 1, base, np.uint64)
-        steps[0] = 1
-        return np.multiply.accumulate(steps)
-    return powers(_BASE), powers(pow(_BASE, -1, 1 << 64))
+#: Powers of the base and of its inverse, as many as the largest block so far needed.
+_TABLES: list[np.ndarray] = []
+
+
+def _powers(n: int) -> list[np.ndarray]:
+    """At least ``n`` + 1 powers of each; a worker keeps one table for blocks of all sizes."""
+    if not _TABLES or len(_TABLES[0]) <= n:
+        size = (n >> 16) + 1 << 16
+        _TABLES.clear()
+        for base in (_BASE, pow(_BASE, -1, 1 << 64)):
+            steps = np.full(size + 1, base, np.uint64)
+            steps[0] = 1
+            _TABLES.append(np.multiply.accumulate(steps, out=steps))
+    return _TABLES
 
 
 @lru_cache(maxsize=1)
@@ -61,8 +68,7 @@ def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 
     Equal byte strings have equal hashes wherever they stand, in any block.
     """
-    size = 1 << max(16, int(len(data)).bit_length())
-    up, down = _powers(size)
+    up, down = _powers(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_byte_values()[data] * up[:len(data)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))

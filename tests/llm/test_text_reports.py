@@ -6,11 +6,12 @@ import re
 import numpy as np
 
 from shopflow.llm.fingerprints import edit_report, fingerprints, likeness
-from shopflow.llm.language_id import language_report
+from shopflow.llm.language_id import identify, language_report, train
 from shopflow.llm.license_scan import license_report
 from shopflow.llm.metric_search import nearest_by_product, scaled_vectors
 from shopflow.llm.personal_data import personal_report, personal_spans, redacted
 from shopflow.llm.source_mix import mix_sources
+from shopflow.llm.textblocks import range_hashes
 
 MIT = "Permission is hereby granted, free of charge, to any person obtaining a copy of this fine software"
 
@@ -90,6 +91,21 @@ def test_languages_of_held_out_documents(spark):
     assert (got[100].lang_pred, got[101].lang_pred, got[102].lang_pred) == ("und", "und", "aa")
 
 
+def test_language_id_sends_only_texts_to_python(spark):
+    rows = [(i, ["the cat and the dog", "der Hund und die Katze"][i % 2], ["en", "de"][i % 2], "kept") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, note string")
+    found = identify(docs, train(docs), keep=("doc_id", "note")).where("lang_pred != 'und'")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" not in plan and plan.count("ArrowEvalPython [") == 1
+    assert {(r.doc_id, r.lang_pred, r.note) for r in found.collect()} == {(i, lang, note) for i, _, lang, note in rows}
+
+
+def test_hashes_of_equal_words_agree_in_blocks_of_any_size():
+    small, large = (np.frombuffer(b"word" + b" " * n + b"word", np.uint8) for n in (10, 3 << 16))
+    found = [range_hashes(x, np.array([0, len(x) - 4]), np.array([4, len(x)])).tolist() for x in (small, large, small)]
+    assert len({h for pair in found for h in pair}) == 1
+
+
 def test_fingerprints_add_up_and_edits_follow_the_next_document(spark):
     a, b = fingerprints(["one two three\nfour five", "four five\none two three"]), fingerprints(["one two three", "four five"])
     assert (a[0][0] == a[0][1]).all() and (a[0][0] == b[0][0] + b[0][1]).all() and (a[1][0] == b[1][0] + b[1][1]).all()
