@@ -255,6 +255,16 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     """
     each = sets.select("set_id", "size", F.explode("set").alias("e"))
     shared = each.groupBy("e").agg(F.count(F.lit(1)).alias("f")).where("f > 1")
+def _crowded(met: DataFrame) -> DataFrame:
+    """set_id of the sets that may be close to another one with which they meet in a large group.
+
+    Such a pair has at least ``least`` keys in common. A set that shares fewer, whoever with, is in none.
+    ``met`` has set_id, key, least and n, the number of rows with the key.
+    """
+    own = met.groupBy("set_id").agg(F.max("n").alias("n"), F.count(F.lit(1)).alias("k"), F.min("least").alias("least"))
+    return own.where((F.col("n") > SMALL_GROUP) & (F.col("k") >= F.col("least"))).select("set_id")
+
+
     own = Window.partitionBy("set_id")
     # Shingles of one set only are its rarest, but no other set has them.
     ranked = each.join(shared, "e").withColumn("r", F.row_number().over(own.orderBy("f", "e")) + F.col("size") - F.count(F.lit(1)).over(own))
@@ -281,10 +291,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, te
     met = (texts.where("doc_id is not null").select("_text").mapInArrow(_keys(words, percent), "set_id long, key long, least int")
            .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("n > 1").checkpoint())
     # A close pair that meets in no large group meets in `least` small ones.
-    few = met.where(F.col("n") <= SMALL_GROUP).select("key", "least", "set_id").distinct()
-    few = few.join(few.select("key", F.col("set_id").alias("other")), "key").where("set_id < other").groupBy("set_id", "other").agg(
+    few = met.where(F.col("n") <= SMALL_GROUP).groupBy("key").agg(F.min("least").alias("least"), F.collect_set("set_id").alias("ids"))
+    few = few.where(F.size("ids") > 1).select("least", "ids", F.explode("ids").alias("set_id"))
+    few = few.select("least", "set_id", F.explode(F.filter("ids", lambda x: x > F.col("set_id"))).alias("other")).groupBy("set_id", "other").agg(
         F.count(F.lit(1)).alias("k"), F.min("least").alias("least")).where("k >= least").select("set_id", "other").checkpoint()
-    many = met.where(F.col("n") > SMALL_GROUP).groupBy("set_id").agg(F.lit(True).alias("many"))
+    many = _crowded(met).withColumn("many", F.lit(True))
     linked = few.select("set_id").union(few.select("other")).distinct().join(many, "set_id", "full")
     nodes = sets.join(linked, "set_id").checkpoint()
     wanted = maybe_among(texts.where("doc_id is not null").withColumnRenamed("doc_id", "node"), "node", nodes)
@@ -294,15 +305,16 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, te
     pairs = rare.where((F.col("n") > SMALL_GROUP) & (F.col("centre") != F.col("set_id"))).select("centre", "set_id").distinct().checkpoint()
     some = rare.where(F.col("n") <= SMALL_GROUP).select("e", "set_id")
     few = few.union(some.join(some.select("e", F.col("set_id").alias("other")), "e").where("set_id < other").select("set_id", "other")).distinct()
-    centres = shingles.select(F.col("set_id").alias("centre"), F.col("set").alias("other"))
+    # Sets are large: only those that are compared are shuffled.
+    centres = maybe_among(shingles.select(F.col("set_id").alias("centre"), F.col("set").alias("other")), "centre", pairs)
     star = pairs.union(pairs.select("centre", F.col("centre").alias("set_id")).distinct())
-    stars = star.join(shingles.drop("many"), "set_id").join(centres, "centre").select(
+    stars = star.join(maybe_among(shingles.drop("many"), "set_id", star), "set_id").join(centres, "centre").select(
         "centre", "node", "size", F.array_union(F.array_except("set", "other"), F.array_except("other", "set")).alias("diff"))
     other = shingles.select(F.col("set_id").alias("other"), F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("set").alias("set_b"))
     common = F.size(F.array_intersect("set", "set_b"))
     sized = few.join(shingles.select("set_id", "node", "size"), "set_id").join(other.select("other", "size_b"), "other").where(
-        (100 * F.col("size") >= percent * F.col("size_b")) & (100 * F.col("size_b") >= percent * F.col("size"))).select("set_id", "other")
-    direct = sized.join(shingles.drop("many"), "set_id").join(other, "other").where(
+        (100 * F.col("size") >= percent * F.col("size_b")) & (100 * F.col("size_b") >= percent * F.col("size"))).select("set_id", "other").checkpoint()
+    direct = sized.join(maybe_among(shingles.drop("many"), "set_id", sized), "set_id").join(maybe_among(other, "other", sized), "other").where(
         (100 + percent) * common >= percent * (F.col("size") + F.col("size_b"))).select(F.col("node").alias("a"), "b")
     groups = components(_links(stars.checkpoint(), percent).union(direct), "a", "b")
     named = sets.join(groups, "node").select("set_id", "component")

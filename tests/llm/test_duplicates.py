@@ -2,7 +2,7 @@
 
 import random
 
-from shopflow.llm.jaccard_join import near_duplicate_groups, one_per_group
+from shopflow.llm.jaccard_join import SMALL_GROUP, _crowded, near_duplicate_groups, one_per_group
 from shopflow.llm.line_dedup import drop_repeated_lines, repeated_lines
 
 
@@ -62,6 +62,13 @@ def test_large_groups_of_near_copies_equal_brute_force(spark):
     assert got == expected_groups(rows, 5, 80)
 
 
+def test_sets_that_share_too_few_keys_for_a_near_duplicate_are_left_out(spark):
+    n = SMALL_GROUP + 1
+    rows = [(i, 0, 4, n) for i in range(n)] + [(i, key, 4, 2) for i in (3, 5) for key in (1, 2, 3)]
+    met = spark.createDataFrame(rows, "set_id long, key long, least int, n long")
+    assert sorted(r.set_id for r in _crowded(met).collect()) == [3, 5]
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = [(3, "a b c d e f"), (1, "a b c d e f"), (1, "a b c d e f"), (2, "other words"), (None, "a b c d e f"), (4, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
