@@ -14,7 +14,7 @@ counted. A close pair shares one of the rarest shingles of either set, as many a
 so texts made from one template, which differ in more than that, drop out. Those left that share a rare shingle are
 compared if they are few. Many of them form a star
 around the first one, so no large group is expanded into all its pairs. Links between two others follow exactly from their
-differences to a common reference: the star's majority set. Two sets are close
+differences to a common reference: the majority set of the star's members near its centre. Two sets are close
 only if both are near it or if their few differences overlap.
 """
 
@@ -205,20 +205,28 @@ def _sets(words: int):
     return run
 
 
+def _usual_differences(stars: DataFrame, percent: int) -> DataFrame:
+    """Per centre, ``usual``: the differences to it that most of the members near it have.
+
+    Members far from the centre differ in most of their shingles, and listing those would tell little.
+    """
+    near = stars.where(F.lit(100 + percent) * F.size("diff") <= F.lit(2 * (100 - percent)) * F.col("size"))
+    members = near.groupBy("centre").agg(F.count(F.lit(1)).alias("n"))
+    differ = near.select("centre", F.explode("diff").alias("e")).groupBy("centre", "e").agg(F.count(F.lit(1)).alias("k"))
+    return differ.join(members, "centre").where("2 * k > n").groupBy("centre").agg(F.collect_list("e").alias("usual"))
+
+
 def _links(stars: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) among the members of every star, from their differences to its centre.
 
     ``stars`` has centre, node, size and diff, the shingles that only one of node and
     centre has; the centre is a member too. With d the number of differences to the
-    majority set and slack = (100 - percent) * size - (100 + percent) * d, two members
+    reference and slack = (100 - percent) * size - (100 + percent) * d, two members
     with slack sum >= 0 are linked for sure, and the one with the largest slack is
-    linked to both. Any other linked pair shares a difference.
+    linked to both. Any other linked pair shares a difference. The reference is the
+    majority set of the members near the centre.
     """
-    differ = stars.select("centre", "node", F.explode("diff").alias("e"))
-    members = stars.groupBy("centre").agg(F.count(F.lit(1)).alias("n"))
-    usual = (differ.groupBy("centre", "e").agg(F.count(F.lit(1)).alias("k")).join(members, "centre")
-             .where("2 * k > n").groupBy("centre").agg(F.collect_list("e").alias("usual")))
-    rows = stars.join(usual, "centre", "left").withColumn("usual", F.coalesce("usual", F.array().cast("array<bigint>")))
+    rows = stars.join(_usual_differences(stars, percent), "centre", "left").withColumn("usual", F.coalesce("usual", F.array().cast("array<bigint>")))
     rows = rows.select("centre", "node", "size", F.array_union(F.array_except("diff", "usual"), F.array_except("usual", "diff")).alias("diff"))
     rows = rows.withColumn("slack", F.lit(100 - percent) * F.col("size") - F.lit(100 + percent) * F.size("diff")).checkpoint()
     hub = rows.groupBy("centre").agg(F.max(F.struct("slack", "node")).alias("hub"))
@@ -230,9 +238,9 @@ def _links(stars: DataFrame, percent: int) -> DataFrame:
     outside = F.col("slack") + F.col("hub.slack") < 0
     needed_out = F.ceil(-(F.col("slack") + F.col("hub.slack")) / step)
     needed_any = F.floor((F.col("hub.slack") - F.col("slack")) / step) + 1
-    each = rows.select("centre", "node", "slack", F.size("diff").alias("d"), F.when(outside, F.size("diff") - needed_out + 1).otherwise(0).alias("first_out"),
+    unsure = rows.join(rows.where(outside).select("centre").distinct(), "centre", "left_semi")
+    each = unsure.select("centre", "node", "slack", F.size("diff").alias("d"), F.when(outside, F.size("diff") - needed_out + 1).otherwise(0).alias("first_out"),
                        (F.size("diff") - needed_any + 1).alias("first_any"), F.explode("diff").alias("e"))
-    each = each.join(rows.where(outside).select("centre").distinct(), "centre", "left_semi")
     each = each.withColumn("f", F.count(F.lit(1)).over(Window.partitionBy("centre", "e")))
     each = each.withColumn("r", F.row_number().over(Window.partitionBy("centre", "node").orderBy("f", "e")))
     each = each.where("f > 1 and r <= greatest(first_out, first_any)").withColumn("left", F.col("d") - F.col("r") + 1)
@@ -247,14 +255,6 @@ def _links(stars: DataFrame, percent: int) -> DataFrame:
     return sure.union(close.select("a", "b")).distinct()
 
 
-def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """set_id and those shingles ``e`` of which a close pair shares at least one, with n and the first set of all that have it so.
-
-    Shingles are ranked from the rarest on. A close pair has so much in common that it cannot
-    all lie beyond the first ones of either set. ``sets`` has set_id, size and set.
-    """
-    each = sets.select("set_id", "size", F.explode("set").alias("e"))
-    shared = each.groupBy("e").agg(F.count(F.lit(1)).alias("f")).where("f > 1")
 def _crowded(met: DataFrame) -> DataFrame:
     """set_id of the sets that may be close to another one with which they meet in a large group.
 
@@ -265,6 +265,14 @@ def _crowded(met: DataFrame) -> DataFrame:
     return own.where((F.col("n") > SMALL_GROUP) & (F.col("k") >= F.col("least"))).select("set_id")
 
 
+def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """set_id and those shingles ``e`` of which a close pair shares at least one, with n and the first set of all that have it so.
+
+    Shingles are ranked from the rarest on. A close pair has so much in common that it cannot
+    all lie beyond the first ones of either set. ``sets`` has set_id, size and set.
+    """
+    each = sets.select("set_id", "size", F.explode("set").alias("e"))
+    shared = each.groupBy("e").agg(F.count(F.lit(1)).alias("f")).where("f > 1")
     own = Window.partitionBy("set_id")
     # Shingles of one set only are its rarest, but no other set has them.
     ranked = each.join(shared, "e").withColumn("r", F.row_number().over(own.orderBy("f", "e")) + F.col("size") - F.count(F.lit(1)).over(own))

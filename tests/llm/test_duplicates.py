@@ -2,7 +2,7 @@
 
 import random
 
-from shopflow.llm.jaccard_join import SMALL_GROUP, _crowded, near_duplicate_groups, one_per_group
+from shopflow.llm.jaccard_join import SMALL_GROUP, _crowded, _usual_differences, near_duplicate_groups, one_per_group
 from shopflow.llm.line_dedup import drop_repeated_lines, repeated_lines
 
 
@@ -69,6 +69,12 @@ def test_sets_that_share_too_few_keys_for_a_near_duplicate_are_left_out(spark):
     assert sorted(r.set_id for r in _crowded(met).collect()) == [3, 5]
 
 
+def test_members_far_from_the_centre_do_not_set_the_reference(spark):
+    near, far = [(0, i, 100, [1, 2 + i]) for i in range(3)], [(0, 10 + i, 100, list(range(50, 150))) for i in range(9)]
+    stars = spark.createDataFrame(near + far, "centre long, node long, size long, diff array<long>")
+    assert [(r.centre, r.usual) for r in _usual_differences(stars, 80).collect()] == [(0, [1])]
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = [(3, "a b c d e f"), (1, "a b c d e f"), (1, "a b c d e f"), (2, "other words"), (None, "a b c d e f"), (4, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
