@@ -266,19 +266,23 @@ def _crowded(met: DataFrame) -> DataFrame:
 
 
 def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """set_id and those shingles ``e`` of which a close pair shares at least one, with n and the first set of all that have it so.
+    """set_id and those shingles ``e`` of which a close pair shares at least one, with n and the centre of all that have it so.
 
     Shingles are ranked from the rarest on. A close pair has so much in common that it cannot
-    all lie beyond the first ones of either set. ``sets`` has set_id, size and set.
+    all lie beyond the first ones of either set. The centre is the set with the smallest part that no other
+    set has, since edited copies are closer to their original than to each other. ``sets`` has set_id, size and set.
     """
     each = sets.select("set_id", "size", F.explode("set").alias("e"))
     shared = each.groupBy("e").agg(F.count(F.lit(1)).alias("f")).where("f > 1")
     own = Window.partitionBy("set_id")
     # Shingles of one set only are its rarest, but no other set has them.
-    ranked = each.join(shared, "e").withColumn("r", F.row_number().over(own.orderBy("f", "e")) + F.col("size") - F.count(F.lit(1)).over(own))
-    first = ranked.where(F.col("r") <= F.col("size") - F.ceil(F.lit(percent) * F.col("size") / 100) + 1).select("set_id", "e").checkpoint()
-    groups = first.groupBy("e").agg(F.count(F.lit(1)).alias("n"), F.min("set_id").alias("centre")).where("n > 1")
-    return first.join(groups, "e")
+    ranked = each.join(shared, "e").withColumn("alone", F.col("size") - F.count(F.lit(1)).over(own))
+    ranked = ranked.withColumn("r", F.row_number().over(own.orderBy("f", "e")) + F.col("alone"))
+    first = ranked.where(F.col("r") <= F.col("size") - F.ceil(F.lit(percent) * F.col("size") / 100) + 1)
+    first = first.select("set_id", "e", (F.col("alone") / F.col("size")).alias("alone"), "size").checkpoint()
+    centre = F.min(F.struct("alone", -F.col("size"), "set_id"))["set_id"]
+    groups = first.groupBy("e").agg(F.count(F.lit(1)).alias("n"), centre.alias("centre")).where("n > 1")
+    return first.select("set_id", "e").join(groups, "e")
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, text: str = "text") -> DataFrame:

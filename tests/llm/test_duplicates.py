@@ -2,7 +2,7 @@
 
 import random
 
-from shopflow.llm.jaccard_join import SMALL_GROUP, _crowded, _usual_differences, near_duplicate_groups, one_per_group
+from shopflow.llm.jaccard_join import SMALL_GROUP, _crowded, _rare_shingles, _usual_differences, near_duplicate_groups, one_per_group
 from shopflow.llm.line_dedup import drop_repeated_lines, repeated_lines
 
 
@@ -69,6 +69,12 @@ def test_sets_that_share_too_few_keys_for_a_near_duplicate_are_left_out(spark):
     assert sorted(r.set_id for r in _crowded(met).collect()) == [3, 5]
 
 
+def test_edited_copies_are_compared_with_their_original(spark):
+    copies = [(i, 20, [k for k in range(1, 21) if k != i] + [1000 + i]) for i in range(1, 20)]
+    sets = spark.createDataFrame([*copies, (100, 20, list(range(1, 21)))], "set_id long, size long, set array<long>")
+    assert {r.centre for r in _rare_shingles(sets, 80).collect()} == {100}
+
+
 def test_members_far_from_the_centre_do_not_set_the_reference(spark):
     near, far = [(0, i, 100, [1, 2 + i]) for i in range(3)], [(0, 10 + i, 100, list(range(50, 150))) for i in range(9)]
     stars = spark.createDataFrame(near + far, "centre long, node long, size long, diff array<long>")
