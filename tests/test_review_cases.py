@@ -8,6 +8,7 @@ import pytest
 
 from shopflow.functions.tickets import COMPLAINTS, ticket_text
 from shopflow.operators import extraction as X
+from shopflow.operators import sales
 from shopflow.operators.support import fct_support_issues, int_ticket_enriched_orders
 from shopflow.plans import jobs
 from shopflow.plans.models import RawTables
@@ -118,3 +119,12 @@ def test_jobs_feed_each_other(spark, tmp_dir):
     report = {r.mart: r.row_count for r in jobs.build_marts(spark, models, f"{tmp_dir}/marts").collect()}
     assert report["fct_support_issues"] == 2 and report["dim_customer"] == 2
     assert {r.ticket_id: r.issue_type for r in spark.table("fct_support_issues").collect()} == {"T1": "refund_request", "T2": "other"}
+
+
+def test_revenue_behind_tickets_joins_only_orders_that_have_one(spark, tmp_dir, monkeypatch):
+    joined, enrich = [], sales.int_order_items_enriched
+    monkeypatch.setattr(sales, "int_order_items_enriched", lambda *tables: joined.extend(tables[:2]) or enrich(*tables))
+    rawdata.tickets(spark, [("T1", 103, 1, rawdata.T0, "email", "late"), ("T2", None, 1, rawdata.T0, "chat", "hello")]).write.parquet(f"{tmp_dir}/support_tickets.parquet")
+    revenue = RawTables(spark, write_shop(spark, tmp_dir)).ticket_order_revenue.collect()
+    assert sorted((r.order_id, r.user_id, r.total_order_revenue) for r in revenue) == [(103, 1, 10), (103, 2, 5)]
+    assert [{r.order_id for r in rows.collect()} for rows in joined] == [{103}, {103}]
